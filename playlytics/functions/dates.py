@@ -52,7 +52,8 @@ def parse_mdy_timestamp(col) -> Column:
 
 def two_digit(col) -> Column:
     """An integer field as zero-padded two-digit text; null stays null."""
-    return F.format_string("%02d", as_column(col))
+    c = as_column(col)
+    return F.when(c.isNotNull(), F.format_string("%02d", c))
 
 
 def time_of_day(ts) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import week_start, year_month
 from playlytics.plans.prepare import distinct_users, prepare_users
+from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, ts_sql
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 APPROX_RSD = 0.01
@@ -82,7 +83,6 @@ def dau_by_country(typed_sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 # DuckDB reference SQL over the raw tables, stating what the jobs return.
-from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, ts_sql  # noqa: E402
 
 DAILY_ACTIVE_USERS_SQL = f"""WITH {ACTIVE_SESSIONS}
 SELECT date, count(DISTINCT udid) AS dau FROM act GROUP BY date"""

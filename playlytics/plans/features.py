@@ -22,6 +22,7 @@ from playlytics.plans.prepare import (
     prepare_users,
 )
 from playlytics.plans.segments import CONVERTED, POTENTIAL, status_from_levels
+from playlytics.plans.reference_sql import CONVERTED_COLUMNS, FEATURES, POTENTIAL_COLUMNS, date_sql
 
 DEVICE_COLUMNS = ["udid", "install_date", "lang", "country", "hw_ver", "os_ver", "hw_ever_type", "status"]
 SESSION_COLUMNS = ["sessions_n", "first_date", "last_date"]
@@ -167,3 +168,31 @@ __all__ = [
     "activation_lag",
     "days_to_first_purchase",
 ]
+
+
+# DuckDB reference SQL over the raw tables, stating what the jobs return.
+
+USER_SESSION_ROLLUP_SQL = f"""WITH t AS (SELECT udid, {date_sql('date')} AS date FROM sessions WHERE udid IS NOT NULL)
+SELECT udid, count(*) AS sessions_n, min(date) AS first_date, max(date) AS last_date,
+       CAST(max(date) - min(date) AS INTEGER) AS sessions_day
+FROM t GROUP BY udid"""
+
+POTENTIAL_USER_FEATURES_SQL = f"""WITH {FEATURES}
+SELECT {POTENTIAL_COLUMNS} FROM feat WHERE status = 'Potential'"""
+
+CONVERTED_USER_FEATURES_SQL = f"""WITH {FEATURES}
+SELECT {CONVERTED_COLUMNS} FROM feat WHERE status = 'Converted'"""
+
+POTENTIAL_FEATURES_EXCLUDING_TOTALS_SQL = f"""WITH {FEATURES}
+SELECT {POTENTIAL_COLUMNS} FROM feat
+WHERE status = 'Potential' AND (total_amount IS NULL OR total_amount NOT IN (-13999991, -1000004, -2608))"""
+
+SPENT_BEFORE_PAY_SQL = f"""WITH {FEATURES}
+SELECT udid, spend_first_date <= iaps_first_date AS spent_before_pay FROM feat WHERE status = 'Converted'"""
+
+ACTIVATION_LAG_SQL = f"""WITH {FEATURES}
+SELECT status, active_day, count(*) AS users FROM feat
+WHERE status IN ('Potential', 'Converted') AND active_day IS NOT NULL GROUP BY 1, 2"""
+
+DAYS_TO_FIRST_PURCHASE_SQL = f"""WITH {FEATURES}
+SELECT pay_day, count(*) AS users FROM feat WHERE status = 'Converted' AND pay_day IS NOT NULL GROUP BY 1"""

@@ -15,6 +15,7 @@ from playlytics.functions import first_parts, year_month
 from playlytics.operators import first_k_positions
 from playlytics.plans.engagement import APPROX_RSD, monthly_active_users
 from playlytics.plans.prepare import distinct_users, prepare_users
+from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, date_sql, ts_sql
 
 # Revenue above this is treated as an outlier worth listing.
 OUTLIER_REVENUE = 3000
@@ -137,3 +138,52 @@ def top_k_outliers(iaps: DataFrame, above: int = OUTLIER_REVENUE, k: int = 6) ->
     """The ``k`` smallest revenues above ``above``, ascending, numbered."""
     big = iaps.select("rev").filter(F.col("rev") > above)
     return first_k_positions(big, "rev", k).select(F.col("position").cast("int"), "rev")
+
+
+# DuckDB reference SQL over the raw tables, stating what the jobs return.
+
+_PROD_NAMES = "split_part(prod_name, '_', 1) || '_' || split_part(prod_name, '_', 2) || '_' || split_part(prod_name, '_', 3)"
+
+PAYING_USER_RATE_SQL = f"""WITH {ACTIVE_SESSIONS},
+m AS (SELECT strftime(date, '%Y-%m') AS month, count(DISTINCT udid) AS mau FROM act GROUP BY 1),
+p AS (SELECT strftime({date_sql('date')}, '%Y-%m') AS month, count(DISTINCT udid) AS payers
+      FROM iaps WHERE {date_sql('date')} IS NOT NULL GROUP BY 1),
+k AS (SELECT month FROM m UNION SELECT month FROM p)
+SELECT k.month, coalesce(p.payers, 0) AS payers, m.mau, coalesce(p.payers, 0) / m.mau AS pur
+FROM k LEFT JOIN m USING (month) LEFT JOIN p USING (month)"""
+
+ARPPU_SQL = """SELECT CAST(sum(rev) AS BIGINT) AS revenue, count(DISTINCT udid) AS payers,
+       CASE WHEN count(DISTINCT udid) > 0 THEN sum(rev) / count(DISTINCT udid) END AS arppu
+FROM iaps"""
+
+ARPU_SQL = """WITH r AS (SELECT CAST(sum(rev) AS BIGINT) AS revenue FROM iaps),
+a AS (SELECT count(DISTINCT udid) AS active_users FROM sessions)
+SELECT revenue, active_users, CASE WHEN active_users > 0 THEN revenue / active_users END AS arpu FROM r, a"""
+
+DAILY_REVENUE_SQL = f"""WITH t AS (SELECT udid, {date_sql('date')} AS date, rev FROM iaps)
+SELECT date, count(*) AS purchases, count(DISTINCT udid) AS payers, CAST(sum(rev) AS BIGINT) AS revenue
+FROM t WHERE date IS NOT NULL GROUP BY date"""
+
+REVENUE_BY_PRODUCT_FAMILY_SQL = f"""SELECT {_PROD_NAMES} AS prod_names, count(*) AS purchases,
+       count(DISTINCT udid) AS payers, CAST(sum(rev) AS BIGINT) AS revenue
+FROM iaps GROUP BY 1"""
+
+REVENUE_BY_COUNTRY_SQL = f"""WITH {PREPARED_USERS},
+c AS (SELECT DISTINCT udid, country FROM pu)
+SELECT c.country, count(DISTINCT i.udid) AS payers, count(*) AS purchases, CAST(sum(i.rev) AS BIGINT) AS revenue
+FROM iaps i JOIN c ON i.udid = c.udid GROUP BY 1"""
+
+FIRST_PURCHASE_PRODUCT_SQL = f"""WITH t AS (SELECT udid, {ts_sql('ts')} AS ts, prod_name FROM iaps),
+f AS (SELECT udid, prod_name, row_number() OVER (PARTITION BY udid ORDER BY ts, prod_name) AS rn
+      FROM t WHERE udid IS NOT NULL AND ts IS NOT NULL)
+SELECT {_PROD_NAMES} AS prod_names, count(*) AS payers FROM f WHERE rn = 1 GROUP BY 1"""
+
+PURCHASES_BY_WEEKDAY_SQL = f"""WITH t AS (SELECT {date_sql('date')} AS date FROM iaps)
+SELECT CAST(dayofweek(date) + 1 AS INTEGER) AS weekday_num, strftime(date, '%a') AS weekday, count(*) AS purchases
+FROM t WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+PURCHASES_BY_HOUR_SQL = f"""WITH t AS (SELECT {ts_sql('ts')} AS ts FROM iaps)
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS purchases FROM t WHERE ts IS NOT NULL GROUP BY 1"""
+
+TOP_K_OUTLIERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY rev) AS INTEGER) AS position, rev
+FROM iaps WHERE rev > 3000 ORDER BY rev LIMIT 6"""

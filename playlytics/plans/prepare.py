@@ -25,6 +25,7 @@ from playlytics.functions import (
     weekday_label,
     year_month,
 )
+from playlytics.plans.reference_sql import PREPARED_SPEND, PREPARED_USERS, date_sql, ts_sql
 
 # Country codes the store reports for unknown locations, mapped to "NA".
 JUNK_COUNTRY_CODES = ["_C", "_P", "_U", "15"]
@@ -171,3 +172,36 @@ def quarantine_rows(raw_events: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL over the raw tables, stating what the jobs return.
+
+PREPARE_USERS_SQL = f"""WITH {PREPARED_USERS}
+SELECT * FROM pu"""
+
+PREPARE_SESSIONS_SQL = f"""WITH t AS (
+  SELECT udid, {ts_sql('ts')} AS ts, {date_sql('date')} AS date, session_num FROM sessions)
+SELECT udid, ts, date, session_num, strftime(ts, '%H:%M:%S') AS time, strftime(ts, '%H') AS hour,
+       strftime(date, '%m') AS month, strftime(date, '%d') AS day, strftime(date, '%Y-%m') AS active_period
+FROM t"""
+
+PREPARE_PURCHASES_SQL = f"""WITH t AS (
+  SELECT udid, {ts_sql('ts')} AS ts, {date_sql('date')} AS date, prod_name, prod_type, rev FROM iaps)
+SELECT udid, ts, date, prod_name, prod_type, rev, strftime(ts, '%H:%M:%S') AS time, strftime(ts, '%H') AS hour,
+       strftime(ts, '%d') AS day, strftime(date, '%a') AS weekday, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday_num,
+       strftime(date, '%Y-%m') AS period,
+       split_part(prod_name, '_', 1) || '_' || split_part(prod_name, '_', 2) || '_' || split_part(prod_name, '_', 3)
+         AS prod_names
+FROM t"""
+
+PREPARE_SPEND_EVENTS_SQL = f"""WITH {PREPARED_SPEND}
+SELECT udid, ts, date, story, chapter, spendtype, amount, strftime(ts, '%H:%M:%S') AS time,
+       strftime(ts, '%H') AS hour, story_chapter
+FROM pe2"""
+
+QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{name}' AS table_name, udid, ts, date,
+       CASE WHEN udid IS NULL THEN 'null_udid' WHEN {date_sql('date')} IS NULL THEN 'bad_date'
+            WHEN {ts_sql('ts')} IS NULL THEN 'bad_ts' END AS reason FROM {name}) WHERE reason IS NOT NULL"""
+    for name in ("sessions", "iaps", "spendevents")
+)

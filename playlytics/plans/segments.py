@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import dimension_shares, shares_within
 from playlytics.plans.prepare import distinct_users, prepare_users
+from playlytics.plans.reference_sql import SEGMENTS
 
 CONVERTED = "Converted"
 POTENTIAL = "Potential"
@@ -77,3 +78,33 @@ def segment_attribute_shares(segmented: DataFrame) -> DataFrame:
     """Share of each status's devices by language, country, hardware family
     and OS version."""
     return dimension_shares(segmented, ["status"], ["lang", "country", "hw_ever_type", "os_ver"], "users")
+
+
+# DuckDB reference SQL over the raw tables, stating what the jobs return.
+
+SEGMENT_USERS_SQL = f"""WITH {SEGMENTS}
+SELECT * FROM seg"""
+
+CONVERSION_RATE_SQL = f"""WITH {SEGMENTS}
+SELECT status, count(*) AS users, count(*) / (SELECT count(DISTINCT udid) FROM users) AS share
+FROM seg GROUP BY status"""
+
+POTENTIAL_IDS_SQL = """SELECT DISTINCT udid FROM spendevents
+WHERE udid IS NOT NULL AND udid NOT IN (SELECT udid FROM iaps WHERE udid IS NOT NULL)"""
+
+CONVERSION_BY_DEVICE_FAMILY_SQL = f"""WITH {SEGMENTS}
+SELECT hw_ever_type, count(*) AS users, count(*) FILTER (WHERE status = 'Converted') AS converted,
+       count(*) FILTER (WHERE status = 'Converted') / count(*) AS conversion_rate
+FROM seg GROUP BY hw_ever_type"""
+
+INSTALLS_BY_DATE_SQL = f"""WITH {SEGMENTS}
+SELECT status, install_date, count(*) AS users FROM seg GROUP BY 1, 2"""
+
+SEGMENT_ATTRIBUTE_SHARES_SQL = f"""WITH {SEGMENTS},
+long AS (SELECT status, 'lang' AS dimension, lang AS value FROM seg
+  UNION ALL SELECT status, 'country', country FROM seg
+  UNION ALL SELECT status, 'hw_ever_type', hw_ever_type FROM seg
+  UNION ALL SELECT status, 'os_ver', os_ver FROM seg)
+SELECT status, dimension, value, count(*) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY status, dimension) AS share
+FROM long GROUP BY 1, 2, 3"""
