@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
 from playlytics.plans import retention, segments
+from playlytics import streaming
 from playlytics.sources import read_game_tables
+from playlytics.sources.tables import table_path
+from playlytics.streaming import live_tables
 from playlytics.workspace import run_folder
 
 
@@ -327,3 +330,52 @@ def chapter_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def gem_balance(spark: SparkSession, root: str) -> DataFrame:
     return content.gem_balance(_tables(spark, root).spendevents)
+
+
+# Live tables ----------------------------------------------------------------------
+# Each run streams the delivery's log to the end (available-now trigger) into
+# a fresh run folder and returns the maintained table.
+
+def _live_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    return f"{folder}/tables", f"{folder}/checkpoint"
+
+
+def stream_sessions_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed session table kept by the streaming ingest."""
+    out, ckpt = _live_folders(spark, "stream_sessions_ingest")
+    streaming.live_sessions_ingest(spark, table_path(root, "sessions"), out, ckpt).awaitTermination()
+    return live_tables.read_live_sessions(spark, out, "sessions")
+
+
+def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """DAU table kept current by the session stream."""
+    out, ckpt = _live_folders(spark, "stream_daily_active_users")
+    streaming.live_daily_active_users(spark, table_path(root, "sessions"), out, ckpt).awaitTermination()
+    return live_tables.read_live_daily_active_users(spark, out)
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue table kept current by the purchase stream."""
+    out, ckpt = _live_folders(spark, "stream_daily_revenue")
+    streaming.live_daily_revenue(spark, table_path(root, "iaps"), out, ckpt).awaitTermination()
+    return live_tables.read_live_daily_revenue(spark, out)
+
+
+def stream_user_rollup_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device rollup merged batch by batch from the session stream."""
+    out, ckpt = _live_folders(spark, "stream_user_rollup_merge")
+    streaming.live_user_rollup(spark, table_path(root, "sessions"), out, ckpt).awaitTermination()
+    return live_tables.read_live_user_rollup(spark, out)
+
+
+def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion status kept current by the purchase and currency streams."""
+    out, ckpt = _live_folders(spark, "stream_segment_status")
+    users = _tables(spark, root).users
+    queries = streaming.live_segment_status(
+        spark, users, table_path(root, "iaps"), table_path(root, "spendevents"), out, ckpt
+    )
+    for q in queries:
+        q.awaitTermination()
+    return live_tables.read_live_segment_status(spark, out)

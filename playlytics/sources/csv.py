@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Whitespace is kept on both sides: the writer would otherwise trim leading
+# and trailing spaces, turning a country of " US" into "US".
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
