@@ -9,16 +9,21 @@ read back, so downstream work starts from the written data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
-from playlytics.plans import retention, segments
+from playlytics.plans import models, retention, segments
 from playlytics import streaming
-from playlytics.sources import read_game_tables
+from playlytics.sources import read_csv, read_game_tables, write_csv
 from playlytics.sources.tables import table_path
 from playlytics.streaming import live_tables
 from playlytics.workspace import run_folder
 
+_log = logging.getLogger("playlytics")
+
 
 def _tables(spark: SparkSession, root: str):
     return read_game_tables(spark, root)
@@ -379,3 +384,139 @@ def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
     for q in queries:
         q.awaitTermination()
     return live_tables.read_live_segment_status(spark, out)
+
+
+# Models -------------------------------------------------------------------------
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase propensity of not-yet-paying devices from their first week.
+
+    Trains on the devices that are not held out, saves the fitted pipeline
+    and the held-out area under the ROC curve under the run folder, and
+    returns the held-out devices with label and score."""
+    t = _tables(spark, root)
+    folder = run_folder(spark, "conversion_propensity")
+    table = models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents)
+    table.write.parquet(f"{folder}/first_week")
+    table = spark.read.parquet(f"{folder}/first_week")
+    model = models.fit_propensity(table)
+    model.write().overwrite().save(f"{folder}/model")
+    scored = models.score_held_out(model, table)
+    scored.write.parquet(f"{folder}/scores")
+    scored = spark.read.parquet(f"{folder}/scores")
+    auc = models.area_under_roc(scored)
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.parquet(f"{folder}/metrics")
+    _log.info("conversion_propensity held-out AUC %.4f (model at %s/model)", auc, folder)
+    return scored
+
+
+def player_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural clusters of Potential and Converted devices (k-means over
+    standardized log features); saves the model and returns the assignment."""
+    folder = run_folder(spark, "player_clusters")
+    inputs = models.cluster_inputs(_features(spark, root))
+    inputs.write.parquet(f"{folder}/inputs")
+    inputs = spark.read.parquet(f"{folder}/inputs")
+    model = models.cluster_estimator().fit(inputs)
+    model.write().overwrite().save(f"{folder}/model")
+    assigned = models.assign_clusters(model, inputs)
+    assigned.write.parquet(f"{folder}/clusters")
+    return spark.read.parquet(f"{folder}/clusters")
+
+
+# Exports --------------------------------------------------------------------------
+
+EXPORTED_FEATURE_COLUMNS = [
+    "udid", "status", "install_date", "country", "sessions_n", "total_amount", "spend_count",
+    "sessions_day", "spend_day", "active_day", "total_rev", "iaps_count", "pay_day",
+]
+
+
+def export_segment_features_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the Potential and Converted feature tables as headed CSV folders
+    (``potential/`` and ``converted/``) and return both read back."""
+    folder = run_folder(spark, "export_segment_features_csv")
+    # The features are computed once and written; both exports read that table.
+    features_table = _write_parquet(spark, _features(spark, root), "export_segment_features_csv", "features")
+    potential = features.potential_user_features(features_table)
+    converted = features.converted_user_features(features_table)
+    write_csv(potential, f"{folder}/potential")
+    write_csv(converted, f"{folder}/converted")
+    back = read_csv(spark, f"{folder}/potential", potential.schema).unionByName(
+        read_csv(spark, f"{folder}/converted", converted.schema), allowMissingColumns=True
+    )
+    return back.select(*EXPORTED_FEATURE_COLUMNS)
+
+
+def export_segment_spend_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write the segment currency events as one headed CSV folder per status
+    (``status=Potential/``, ``status=Converted/``) in one pass, and return
+    them read back."""
+    folder = run_folder(spark, "export_segment_spend_events")
+    events = _segment_events(spark, root)
+    write_csv(events, f"{folder}/spend_events", partition_by=["status"])
+    back = read_csv(spark, f"{folder}/spend_events", events.schema)
+    return back.select(*content.SEGMENT_EVENT_COLUMNS)
+
+
+# Whole nightly run ----------------------------------------------------------------
+
+def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables to typed tables, quarantine, segments, feature tables and
+    metric tables, all written under one run folder.
+
+    Later steps read the tables written by earlier ones, so each step starts
+    from stored data rather than recomputing its inputs.  Returns the
+    manifest: one row per written table with its path and row count.
+    """
+    t = _tables(spark, root)
+    folder = run_folder(spark, "nightly_report_build")
+    written: list[tuple[str, str]] = []
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
+        written.append((name, path))
+        return spark.read.parquet(path)
+
+    save("typed_users", prepare.prepare_users(t.users))
+    sessions = save("typed_sessions", prepare.prepare_sessions(t.sessions))
+    iaps = save("typed_purchases", prepare.prepare_purchases(t.iaps))
+    spend = save("typed_spend_events", prepare.prepare_spend_events(t.spendevents))
+    save("quarantine", prepare.quarantine_rows({"sessions": t.sessions, "iaps": t.iaps, "spendevents": t.spendevents}))
+    save("validation", quality.validate_game_tables(t.as_dict()))
+    feats = save("user_features", features.user_features(t.users, t.sessions, t.iaps, t.spendevents))
+    segmented = save("segment_users", feats.select(*features.DEVICE_COLUMNS))
+    save("potential_user_features", features.potential_user_features(feats))
+    save("converted_user_features", features.converted_user_features(feats))
+    seg_events = save("segment_spend_events", content.segment_spend_events(spend, segmented))
+
+    save("conversion_rate", segments.conversion_rate(segmented))
+    save("daily_active_users", engagement.daily_active_users(sessions))
+    save("weekly_active_users", engagement.weekly_active_users(sessions))
+    save("monthly_active_users", engagement.monthly_active_users(sessions))
+    save("stickiness", engagement.stickiness(sessions))
+    save("cohort_retention", retention.cohort_retention(sessions))
+    save("cohort_revenue", retention.cohort_revenue(sessions, iaps))
+    save("paying_user_rate", monetization.paying_user_rate(iaps, sessions))
+    save("daily_revenue", monetization.daily_revenue(iaps))
+    save("arppu", monetization.arppu(t.iaps))
+    save("arpu", monetization.arpu(t.iaps, t.sessions))
+    save("revenue_by_product_family", monetization.revenue_by_product_family(t.iaps))
+    save("revenue_by_country", monetization.revenue_by_country(t.iaps, t.users))
+    save("feature_summary", distributions.feature_summary(feats))
+    save("box_stats", distributions.box_stats(feats))
+    save("sessions_histogram", distributions.sessions_histogram(feats))
+    save("spend_content_shares", content.spend_content_shares(seg_events))
+    save("spend_events_by_date", content.spend_events_by_date(seg_events))
+
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows"
+        )
+        for name, path in written
+    ]
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.unionByName(p)
+    return manifest

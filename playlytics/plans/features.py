@@ -196,3 +196,11 @@ WHERE status IN ('Potential', 'Converted') AND active_day IS NOT NULL GROUP BY 1
 
 DAYS_TO_FIRST_PURCHASE_SQL = f"""WITH {FEATURES}
 SELECT pay_day, count(*) AS users FROM feat WHERE status = 'Converted' AND pay_day IS NOT NULL GROUP BY 1"""
+
+EXPORTED_SEGMENT_FEATURES_SQL = f"""WITH {FEATURES}
+SELECT udid, status, install_date, country, sessions_n, total_amount, spend_count, sessions_day, spend_day,
+       active_day,
+       CASE WHEN status = 'Converted' THEN total_rev END AS total_rev,
+       CASE WHEN status = 'Converted' THEN iaps_count END AS iaps_count,
+       CASE WHEN status = 'Converted' THEN pay_day END AS pay_day
+FROM feat WHERE status IN ('Potential', 'Converted')"""

@@ -205,3 +205,8 @@ QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join(
             WHEN {ts_sql('ts')} IS NULL THEN 'bad_ts' END AS reason FROM {name}) WHERE reason IS NOT NULL"""
     for name in ("sessions", "iaps", "spendevents")
 )
+
+USABLE_SESSIONS_SQL = f"""SELECT * FROM (
+  SELECT udid, {ts_sql('ts')} AS ts, {date_sql('date')} AS date, session_num,
+         strftime({date_sql('date')}, '%Y-%m') AS active_period FROM sessions)
+WHERE udid IS NOT NULL AND ts IS NOT NULL AND date IS NOT NULL"""

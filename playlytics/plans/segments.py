@@ -108,3 +108,6 @@ long AS (SELECT status, 'lang' AS dimension, lang AS value FROM seg
 SELECT status, dimension, value, count(*) AS users,
        count(*) / sum(count(*)) OVER (PARTITION BY status, dimension) AS share
 FROM long GROUP BY 1, 2, 3"""
+
+SEGMENT_STATUS_SQL = f"""WITH {SEGMENTS}
+SELECT udid, status FROM seg"""

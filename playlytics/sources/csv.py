@@ -22,9 +22,13 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a DataFrame as a headed CSV folder without a row-number column."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").option(
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] = ()) -> str:
+    """Write a DataFrame as a headed CSV folder without a row-number column;
+    with ``partition_by``, one sub-folder per value (``status=Potential``)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").option(
         "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss"
     ).csv(path)
     return path
