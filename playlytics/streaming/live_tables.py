@@ -27,7 +27,7 @@ from playlytics.plans.prepare import distinct_users, prepare_purchases, prepare_
 from playlytics.plans.prepare import quarantine_reason
 from playlytics.plans.segments import status_from_levels
 from playlytics.streaming.sources import stream_table
-from playlytics.streaming.storage import VersionedTable, overwrite_partitions, read_if_exists, write_batch_partition
+from playlytics.streaming.storage import VersionedTable, read_if_exists, write_batch_partition
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -65,10 +65,11 @@ def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict) -> St
     return stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
-def _touched(batch_keys: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of a batch, to restrict a refresh to them.  Dates
-    are bounded by the calendar, so the set is small and broadcast."""
-    return F.broadcast(batch_keys.select(key).distinct())
+def _dates_of(batch_rows: DataFrame) -> list:
+    """The distinct dates of a micro-batch, to restrict a refresh to them.
+    Dates are bounded by the calendar (a few thousand at most), so the list
+    is small enough for the driver and becomes a pushed-down filter."""
+    return [r[0] for r in batch_rows.select("date").distinct().collect()]
 
 
 # Daily active devices ----------------------------------------------------------
@@ -82,18 +83,21 @@ def live_daily_active_users(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """DAU per date, exact.  Each batch stores its distinct (date, device)
-    pairs, then recounts the dates it touched from all stored pairs and
-    overwrites those date partitions of ``out_dir/dau``."""
-    pairs_path, dau_path = f"{out_dir}/pairs", f"{out_dir}/dau"
+    pairs, recounts the dates it touched from all stored pairs and upserts
+    those dates into the versioned DAU table (one row per date)."""
+    pairs_path = f"{out_dir}/pairs"
+    table = VersionedTable(spark, f"{out_dir}/dau", DAU_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = active_sessions(prepare_sessions(batch)).distinct().persist()
         try:
             write_batch_partition(pairs, pairs_path, batch_id, ["date"])
+            if table.has_batch("sessions", batch_id):
+                return
             stored = spark.read.schema(SESSION_PAIRS).parquet(pairs_path)
-            touched = stored.join(_touched(pairs, "date"), "date", "left_semi")
+            touched = stored.filter(F.col("date").isin(_dates_of(pairs)))
             dau = touched.groupBy("date").agg(F.count_distinct("udid").alias("dau"))
-            overwrite_partitions(dau, dau_path, ["date"])
+            table.upsert(dau, ["date"], "sessions", batch_id)
         finally:
             pairs.unpersist()
 
@@ -102,8 +106,7 @@ def live_daily_active_users(
 
 
 def read_live_daily_active_users(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_if_exists(spark, f"{out_dir}/dau", DAU_SCHEMA)
-    return (df if df is not None else spark.createDataFrame([], DAU_SCHEMA)).select("date", "dau")
+    return VersionedTable(spark, f"{out_dir}/dau", DAU_SCHEMA).read().select("date", "dau")
 
 
 # Daily revenue --------------------------------------------------------------------
@@ -117,9 +120,10 @@ def live_daily_revenue(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Purchases, payers and revenue per date.  Each batch stores per
-    (date, device) purchase counts and revenue, then re-aggregates the dates
-    it touched and overwrites those date partitions of ``out_dir/revenue``."""
-    partials_path, revenue_path = f"{out_dir}/partials", f"{out_dir}/revenue"
+    (date, device) purchase counts and revenue, re-aggregates the dates it
+    touched and upserts them into the versioned revenue table."""
+    partials_path = f"{out_dir}/partials"
+    table = VersionedTable(spark, f"{out_dir}/revenue", REVENUE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = prepare_purchases(batch).filter(F.col("date").isNotNull())
@@ -130,14 +134,16 @@ def live_daily_revenue(
         )
         try:
             write_batch_partition(partial, partials_path, batch_id, ["date"])
+            if table.has_batch("iaps", batch_id):
+                return
             stored = spark.read.schema(REVENUE_PARTIALS).parquet(partials_path)
-            touched = stored.join(_touched(partial, "date"), "date", "left_semi")
+            touched = stored.filter(F.col("date").isin(_dates_of(partial)))
             daily = touched.groupBy("date").agg(
                 F.sum("purchases").alias("purchases"),
                 F.count_distinct("udid").alias("payers"),
                 F.sum("revenue").alias("revenue"),
             )
-            overwrite_partitions(daily, revenue_path, ["date"])
+            table.upsert(daily, ["date"], "iaps", batch_id)
         finally:
             partial.unpersist()
 
@@ -146,9 +152,9 @@ def live_daily_revenue(
 
 
 def read_live_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_if_exists(spark, f"{out_dir}/revenue", REVENUE_SCHEMA)
-    df = df if df is not None else spark.createDataFrame([], REVENUE_SCHEMA)
-    return df.select("date", "purchases", "payers", "revenue")
+    return VersionedTable(spark, f"{out_dir}/revenue", REVENUE_SCHEMA).read().select(
+        "date", "purchases", "payers", "revenue"
+    )
 
 
 # Typed session ingest -----------------------------------------------------------

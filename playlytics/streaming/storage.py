@@ -28,22 +28,21 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (an upsert by
-    partition key); other partitions stay as they are."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: list[str] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id``; a replay rewrites them.
+
+    Rows are sorted by ``sort_by`` within each file, so a later filter on
+    those columns skips row groups by their min/max statistics."""
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
     (
-        df.write.mode("overwrite")
+        out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``; a replay rewrites them."""
-    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*partition_cols, "batch_id"])
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None, **options) -> DataFrame | None:
     """The Parquet table at ``path`` (with ``schema`` when given), or None
     when the folder does not exist yet."""
@@ -90,6 +89,12 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/v={v}")
 
+    def upsert(self, rows: DataFrame, keys: list[str], source: str, batch_id: int) -> int:
+        """Next version = current rows whose keys are not in ``rows``, plus
+        ``rows``: an upsert by key."""
+        kept = self.read().join(rows.select(*keys), list(keys), "left_anti")
+        return self.commit(kept.unionByName(rows.select(*self.schema.fieldNames())), source, batch_id)
+
     def commit(self, table: DataFrame, source: str, batch_id: int) -> int:
         """Write ``table`` as the next version, then record it in the log."""
         latest = self.latest_version()
