@@ -84,5 +84,6 @@ def week_start(d) -> Column:
 
 def weekday_label(d) -> Column:
     """English three-letter weekday name of a date (Sun ... Sat)."""
+    c = as_column(d)
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(as_column(d)))
+    return F.when(c.isNotNull(), F.element_at(names, F.dayofweek(c)))
