@@ -91,26 +91,33 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 # Quality ------------------------------------------------------------------------
 
 def validate_game_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality report per raw table: rows, null device ids, unparsable
+    dates and times, unknown devices and repeated rows."""
     return quality.validate_game_tables(_tables(spark, root).as_dict())
 
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Column inventory of the raw tables: type, row count and distinct values per column."""
     return quality.profile_schema(_tables(spark, root).as_dict())
 
 
 def profile_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Missing cells per raw column, true nulls counted apart from blank and NA text."""
     return quality.profile_missing(_tables(spark, root).as_dict())
 
 
 def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, quartiles, mean, maximum and missing count of each raw numeric column."""
     return quality.profile_numeric(_tables(spark, root).as_dict())
 
 
 def profile_categorical(spark: SparkSession, root: str) -> DataFrame:
+    """The six commonest values of each raw text column, with their counts."""
     return quality.profile_categorical(_tables(spark, root).as_dict())
 
 
 def extreme_values(spark: SparkSession, root: str) -> DataFrame:
+    """The highest and lowest values of revenue, chapter and currency amount, with their frequencies."""
     return quality.raw_extreme_values(_tables(spark, root).as_dict())
 
 
@@ -122,23 +129,28 @@ def segment_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and share of all devices in each conversion status."""
     return segments.conversion_rate(_segmented(spark, root))
 
 
 def potential_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Devices with currency events but no purchase, from the event logs alone."""
     t = _tables(spark, root)
     return segments.potential_ids(t.iaps, t.spendevents)
 
 
 def conversion_by_device_family(spark: SparkSession, root: str) -> DataFrame:
+    """Devices, converted devices and conversion rate per hardware family."""
     return segments.conversion_by_device_family(_segmented(spark, root))
 
 
 def installs_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Installs per install date and conversion status."""
     return segments.installs_by_date(_segmented(spark, root))
 
 
 def segment_attribute_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each status's devices by language, country, hardware family and OS version."""
     return segments.segment_attribute_shares(_segmented(spark, root))
 
 
@@ -149,34 +161,42 @@ def _typed_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """DAU: distinct devices with a session on each date."""
     return engagement.daily_active_users(_typed_sessions(spark, root))
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """MAU: distinct devices with a session in each calendar month."""
     return engagement.monthly_active_users(_typed_sessions(spark, root))
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """WAU: distinct devices with a session in each Monday-to-Sunday week."""
     return engagement.weekly_active_users(_typed_sessions(spark, root))
 
 
 def stickiness(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's DAU over the MAU of its own calendar month."""
     return engagement.stickiness(_typed_sessions(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """DAU estimated with HyperLogLog++ sketches, for session logs too large for exact counts."""
     return engagement.approx_daily_active_users(_typed_sessions(spark, root))
 
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """MAU estimated with HyperLogLog++ sketches."""
     return engagement.approx_monthly_active_users(_typed_sessions(spark, root))
 
 
 def session_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and distinct devices per hour of day."""
     return engagement.session_hour_profile(_typed_sessions(spark, root))
 
 
 def dau_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active devices per store country."""
     t = _tables(spark, root)
     return engagement.dau_by_country(prepare.prepare_sessions(t.sessions), t.users)
 
@@ -184,28 +204,34 @@ def dau_by_country(spark: SparkSession, root: str) -> DataFrame:
 # Retention ----------------------------------------------------------------------
 
 def assign_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable session with its month and its device's first-session month."""
     return retention.assign_cohorts(_typed_sessions(spark, root))
 
 
 def cohort_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices per first-session cohort and month, with period number and month offset."""
     return retention.cohort_counts(_typed_sessions(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention per first-session cohort, long form: active devices over cohort size."""
     return retention.cohort_retention(_typed_sessions(spark, root))
 
 
 def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Retention with cohort periods as rows and one column per cohort."""
     return retention.retention_matrix(retention.cohort_retention(_typed_sessions(spark, root)))
 
 
 def cohort_retention_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly first-session cohort retention split by conversion status."""
     t = _tables(spark, root)
     seg = segments.segment_users(t.users, t.iaps, t.spendevents)
     return retention.cohort_retention_by_status(prepare.prepare_sessions(t.sessions), seg)
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and payers per cohort and purchase month, with cumulative revenue per cohort device."""
     t = _tables(spark, root)
     return retention.cohort_revenue(prepare.prepare_sessions(t.sessions), prepare.prepare_purchases(t.iaps))
 
@@ -213,60 +239,73 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 # Monetization -------------------------------------------------------------------
 
 def paying_user_rate(spark: SparkSession, root: str) -> DataFrame:
+    """PUR: distinct paying devices per month over that month's MAU."""
     t = _tables(spark, root)
     return monetization.paying_user_rate(prepare.prepare_purchases(t.iaps), prepare.prepare_sessions(t.sessions))
 
 
 def arppu(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per paying device over the whole period."""
     return monetization.arppu(_tables(spark, root).iaps)
 
 
 def arpu(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per device with a session over the whole period."""
     t = _tables(spark, root)
     return monetization.arpu(t.iaps, t.sessions)
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, paying devices and revenue per date."""
     return monetization.daily_revenue(prepare.prepare_purchases(_tables(spark, root).iaps))
 
 
 def revenue_by_product_family(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, paying devices and revenue per product family."""
     return monetization.revenue_by_product_family(_tables(spark, root).iaps)
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Paying devices, purchases and revenue per store country."""
     t = _tables(spark, root)
     return monetization.revenue_by_country(t.iaps, t.users)
 
 
 def approx_payers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated paying devices (HyperLogLog++) and exact revenue per store country."""
     t = _tables(spark, root)
     return monetization.approx_payers_by_country(t.iaps, t.users)
 
 
 def first_purchase_product(spark: SparkSession, root: str) -> DataFrame:
+    """Paying devices per product family of their first purchase."""
     return monetization.first_purchase_product(prepare.prepare_purchases(_tables(spark, root).iaps))
 
 
 def purchases_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per day of the week."""
     return monetization.purchases_by_weekday(prepare.prepare_purchases(_tables(spark, root).iaps))
 
 
 def purchases_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per hour of the day."""
     return monetization.purchases_by_hour(prepare.prepare_purchases(_tables(spark, root).iaps))
 
 
 def top_k_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The six smallest purchase revenues above 3000, ascending."""
     return monetization.top_k_outliers(_tables(spark, root).iaps)
 
 
 def days_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Converted devices by days from first session to first purchase."""
     return features.days_to_first_purchase(features.converted_user_features(_features(spark, root)))
 
 
 # Features -----------------------------------------------------------------------
 
 def user_session_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: sessions, first and last session date and the span between them."""
     return features.session_rollup(_typed_sessions(spark, root))
 
 
@@ -283,57 +322,70 @@ def converted_user_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def potential_features_excluding_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Potential feature table without the devices whose currency total is a known bad total."""
     potential = features.potential_user_features(_features(spark, root))
     return features.exclude_totals(potential, features.KNOWN_BAD_TOTALS)
 
 
 def spent_before_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Per converted device: whether its first currency event came on or before its first purchase."""
     return features.spent_before_pay(features.converted_user_features(_features(spark, root)))
 
 
 def activation_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per status by days from install to first session."""
     return features.activation_lag(_features(spark, root))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of session count and currency total per segment feature table."""
     return distributions.feature_summary(_features(spark, root))
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics with 1.5 IQR whiskers and outlier counts per segment."""
     return distributions.box_stats(_features(spark, root))
 
 
 def approx_feature_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of session count and currency total per segment."""
     return distributions.approx_feature_quartiles(_features(spark, root))
 
 
 def sessions_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per device in each segment as 30 equal-width bins."""
     return distributions.sessions_histogram(_features(spark, root))
 
 
 def segment_engagement_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each segment's devices by currency-event count, session span and spend span."""
     return distributions.segment_engagement_shares(_features(spark, root))
 
 
 # Currency content ---------------------------------------------------------------
 
 def segment_spend_events(spark: SparkSession, root: str) -> DataFrame:
+    """Currency events of Potential and Converted devices, labelled by status."""
     return _segment_events(spark, root)
 
 
 def spend_events_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Currency events per date for each segment."""
     return content.spend_events_by_date(_segment_events(spark, root))
 
 
 def spend_content_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each segment's currency events by story, chapter, spend type and story-chapter."""
     return content.spend_content_shares(_segment_events(spark, root))
 
 
 def chapter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per story, devices that reached each chapter."""
     return content.chapter_funnel(_tables(spark, root).spendevents)
 
 
 def gem_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: gems earned, gems spent and net movement."""
     return content.gem_balance(_tables(spark, root).spendevents)
 
 
