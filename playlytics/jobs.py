@@ -236,6 +236,12 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     return retention.cohort_revenue(prepare.prepare_sessions(t.sessions), prepare.prepare_purchases(t.iaps))
 
 
+def day_n_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each install date's devices with a session 1, 7 and 30 days after install."""
+    t = _tables(spark, root)
+    return retention.day_n_retention(prepare.prepare_sessions(t.sessions), t.users)
+
+
 # Monetization -------------------------------------------------------------------
 
 def paying_user_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -277,6 +283,12 @@ def approx_payers_by_country(spark: SparkSession, root: str) -> DataFrame:
     return monetization.approx_payers_by_country(t.iaps, t.users)
 
 
+def install_cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative revenue per installed device by days since install, per install week."""
+    t = _tables(spark, root)
+    return monetization.install_cohort_ltv(prepare.prepare_purchases(t.iaps), t.users)
+
+
 def first_purchase_product(spark: SparkSession, root: str) -> DataFrame:
     """Paying devices per product family of their first purchase."""
     return monetization.first_purchase_product(prepare.prepare_purchases(_tables(spark, root).iaps))

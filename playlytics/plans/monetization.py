@@ -8,10 +8,10 @@ device attributes to the small per-device result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlytics.functions import first_parts, year_month
+from playlytics.functions import first_parts, week_start, year_month
 from playlytics.operators import first_k_positions
 from playlytics.plans.engagement import APPROX_RSD, monthly_active_users
 from playlytics.plans.prepare import distinct_users, prepare_users
@@ -20,6 +20,9 @@ from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, date
 # Revenue above this is treated as an outlier worth listing.
 OUTLIER_REVENUE = 3000
 
+# Days after install covered by the lifetime-value curve (day 0 is install day).
+LTV_HORIZON_DAYS = 30
+
 
 def paying_user_rate(typed_iaps: DataFrame, typed_sessions: DataFrame) -> DataFrame:
     """PUR per month: distinct payers over that month's MAU.  A payer needs
@@ -140,6 +143,63 @@ def top_k_outliers(iaps: DataFrame, above: int = OUTLIER_REVENUE, k: int = 6) ->
     return first_k_positions(big, "rev", k).select(F.col("position").cast("int"), "rev")
 
 
+def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = LTV_HORIZON_DAYS) -> DataFrame:
+    """Cumulative revenue per installed device by days since install, per
+    Monday-to-Sunday install week, for days 0 to ``horizon``.
+
+    A purchase counts on day ``purchase date - install date``; one dated
+    before its install (device clock or late install record) counts on day
+    0.  Purchases after ``horizon`` days lie outside the curve.  Every
+    install week gets a row for every day, with zero revenue on days without
+    purchases.  ``complete`` is true when every device of the week had been
+    installed at least ``day`` days before the last purchase date in the log.
+
+    Purchases are summed per (week, day) before anything else, so the
+    running sum is a window over at most ``horizon + 1`` rows per week.
+    """
+    installs = (
+        distinct_users(prepare_users(users))
+        .filter(F.col("install_date").isNotNull())
+        .select("udid", "install_date")
+    )
+    bought = typed_iaps.filter(F.col("date").isNotNull()).select("udid", "date", "rev")
+    daily = (
+        bought.join(installs, "udid", "inner")
+        .select(
+            week_start("install_date").alias("install_week"),
+            F.greatest(F.datediff("date", "install_date"), F.lit(0)).alias("day"),
+            "rev",
+        )
+        .filter(F.col("day") <= horizon)
+        .groupBy("install_week", "day")
+        .agg(F.sum("rev").alias("revenue"))
+    )
+    grid = (
+        installs.groupBy(week_start("install_date").alias("install_week"))
+        .agg(F.count(F.lit(1)).alias("installs"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
+    )
+    # One row: the last purchase date in the log, broadcast to every row.
+    last_seen = F.broadcast(bought.agg(F.max("date").alias("_last")))
+    running = Window.partitionBy("install_week").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    curve = grid.join(daily, ["install_week", "day"], "left").withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0)).cast("bigint")
+    )
+    return (
+        curve.withColumn("cumulative_revenue", F.sum("revenue").over(running))
+        .crossJoin(last_seen)
+        .select(
+            "install_week",
+            F.col("day").cast("int").alias("day"),
+            "installs",
+            "revenue",
+            "cumulative_revenue",
+            (F.col("cumulative_revenue") / F.col("installs")).alias("ltv"),
+            F.coalesce(F.date_add("install_week", F.col("day") + 6) <= F.col("_last"), F.lit(False)).alias("complete"),
+        )
+    )
+
+
 # DuckDB reference SQL over the raw tables, stating what the jobs return.
 
 _PROD_NAMES = "split_part(prod_name, '_', 1) || '_' || split_part(prod_name, '_', 2) || '_' || split_part(prod_name, '_', 3)"
@@ -187,3 +247,20 @@ SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS purchases FROM t WHERE ts
 
 TOP_K_OUTLIERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY rev) AS INTEGER) AS position, rev
 FROM iaps WHERE rev > 3000 ORDER BY rev LIMIT 6"""
+
+INSTALL_COHORT_LTV_SQL = f"""WITH {PREPARED_USERS},
+inst AS (SELECT DISTINCT udid, install_date FROM pu WHERE install_date IS NOT NULL),
+b AS (SELECT udid, {date_sql('date')} AS date, rev FROM iaps WHERE {date_sql('date')} IS NOT NULL),
+sizes AS (SELECT CAST(date_trunc('week', install_date) AS DATE) AS install_week, count(*) AS installs FROM inst GROUP BY 1),
+grid AS (SELECT install_week, installs, CAST(d.day AS INTEGER) AS day FROM sizes, range(0, 31) d(day)),
+daily AS (SELECT CAST(date_trunc('week', inst.install_date) AS DATE) AS install_week,
+                 greatest(CAST(b.date - inst.install_date AS INTEGER), 0) AS day, sum(b.rev) AS revenue
+          FROM b JOIN inst USING (udid) GROUP BY 1, 2),
+c AS (SELECT g.install_week, g.day, g.installs, CAST(coalesce(d.revenue, 0) AS BIGINT) AS revenue
+      FROM grid g LEFT JOIN daily d ON d.install_week = g.install_week AND d.day = g.day),
+last AS (SELECT max(date) AS last_date FROM b)
+SELECT install_week, day, installs, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY install_week ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_revenue,
+       sum(revenue) OVER (PARTITION BY install_week ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / installs AS ltv,
+       coalesce(install_week + day + 6 <= last.last_date, false) AS complete
+FROM c, last"""
