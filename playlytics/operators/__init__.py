@@ -10,6 +10,7 @@ from playlytics.operators.quantiles import (
 )
 from playlytics.operators.ranking import top_values, extreme_values, first_k_positions
 from playlytics.operators.reshape import long_by_dimension, pivot_wide
+from playlytics.operators.scalars import attach_scalars
 
 __all__ = [
     "frequency",
@@ -25,4 +26,5 @@ __all__ = [
     "first_k_positions",
     "long_by_dimension",
     "pivot_wide",
+    "attach_scalars",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import first_parts, week_start, year_month
 from playlytics.operators import first_k_positions
+from playlytics.operators.scalars import attach_scalars
 from playlytics.plans.engagement import APPROX_RSD, monthly_active_users
 from playlytics.plans.prepare import distinct_users, prepare_users
 from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, date_sql, ts_sql
@@ -59,7 +60,7 @@ def arpu(iaps: DataFrame, sessions: DataFrame) -> DataFrame:
     without sessions do not count)."""
     revenue = iaps.agg(F.sum("rev").alias("revenue"))
     active = sessions.agg(F.count_distinct("udid").alias("active_users"))
-    return revenue.crossJoin(active).select(
+    return attach_scalars(revenue, active).select(
         "revenue", "active_users", F.try_divide(F.col("revenue"), F.col("active_users")).cast("double").alias("arpu")
     )
 
@@ -179,15 +180,14 @@ def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = L
         .agg(F.count(F.lit(1)).alias("installs"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
     )
-    # One row: the last purchase date in the log, broadcast to every row.
-    last_seen = F.broadcast(bought.agg(F.max("date").alias("_last")))
+    # The last purchase date in the log.
+    last_seen = bought.agg(F.max("date").alias("_last"))
     running = Window.partitionBy("install_week").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     curve = grid.join(daily, ["install_week", "day"], "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0)).cast("bigint")
     )
     return (
-        curve.withColumn("cumulative_revenue", F.sum("revenue").over(running))
-        .crossJoin(last_seen)
+        attach_scalars(curve.withColumn("cumulative_revenue", F.sum("revenue").over(running)), last_seen)
         .select(
             "install_week",
             F.col("day").cast("int").alias("day"),

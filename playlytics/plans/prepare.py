@@ -25,6 +25,7 @@ from playlytics.functions import (
     weekday_label,
     year_month,
 )
+from playlytics.operators.scalars import attach_scalars
 from playlytics.plans.reference_sql import PREPARED_SPEND, PREPARED_USERS, date_sql, ts_sql
 
 # Country codes the store reports for unknown locations, mapped to "NA".
@@ -112,13 +113,13 @@ def prepare_spend_events(spendevents: DataFrame, max_chapter: int = MAX_CHAPTER)
     the mean chapter of the whole table, outliers included.  ``story_chapter``
     labels the event as story, underscore, chapter.
     """
-    mean = F.broadcast(chapter_mean(spendevents))
+    mean = chapter_mean(spendevents)
     ts = parse_mdy_timestamp("ts")
     date = parse_mdy_date("date")
     chapter = F.col("chapter").cast("double")
     repaired = F.when(chapter > max_chapter, F.col("_chapter_mean")).otherwise(chapter)
     return (
-        spendevents.crossJoin(mean)
+        attach_scalars(spendevents, mean)
         .select(
             "udid",
             ts.alias("ts"),
