@@ -242,6 +242,13 @@ def day_n_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.day_n_retention(prepare.prepare_sessions(t.sessions), t.users)
 
 
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days between each device's consecutive active days, per conversion status."""
+    t = _tables(spark, root)
+    seg = segments.segment_users(t.users, t.iaps, t.spendevents)
+    return retention.session_gaps(prepare.prepare_sessions(t.sessions), seg)
+
+
 # Monetization -------------------------------------------------------------------
 
 def paying_user_rate(spark: SparkSession, root: str) -> DataFrame:
