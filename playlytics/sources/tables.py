@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,36 @@ from pyspark.sql import functions as F
 from playlytics.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, MissingColumnsError
 
 
-@dataclass(frozen=True)
 class GameTables:
-    """The four raw logs of one delivery."""
+    """The four raw logs of one delivery, each read on first use.
 
-    users: DataFrame
-    sessions: DataFrame
-    iaps: DataFrame
-    spendevents: DataFrame
+    Reading a table resolves its file listing and footer schema on the
+    driver; a job that needs two logs does not pay for the other two.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self._spark = spark
+        self._root = root
+        self._fmt = fmt
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, table_path(self._root, name, self._fmt), name, self._fmt)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._read("users")
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return self._read("sessions")
+
+    @cached_property
+    def iaps(self) -> DataFrame:
+        return self._read("iaps")
+
+    @cached_property
+    def spendevents(self) -> DataFrame:
+        return self._read("spendevents")
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -42,11 +64,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c in REQUIRED_COLUMNS[name] if c not in present]
     if missing:
         raise MissingColumnsError(f"table {name} lacks required columns {missing}")
+    types = dict(df.dtypes)
     cols = []
     for field in schema.fields:
         if field.name in present:
             src = F.col(field.name)
-            if dict(df.dtypes)[field.name] != field.dataType.simpleString():
+            if types[field.name] != field.dataType.simpleString():
                 src = src.try_cast(field.dataType)
             cols.append(src.alias(field.name))
         else:
@@ -68,7 +91,5 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def read_game_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> GameTables:
-    """Read the four raw logs of a delivery folder."""
-    return GameTables(
-        **{name: read_table(spark, table_path(root, name, fmt), name, fmt) for name in RAW_SCHEMAS}
-    )
+    """The four raw logs of a delivery folder, each read when first used."""
+    return GameTables(spark, root, fmt)
