@@ -114,6 +114,8 @@ def test_nightly_build_writes_every_table(spark, small_dir):
     for name in ("typed_sessions", "segment_users", "potential_user_features", "daily_active_users",
                  "cohort_retention", "paying_user_rate", "spend_content_shares"):
         assert manifest[name].rows > 0
+    for name in ("day_n_retention", "session_gaps", "install_cohort_ltv"):
+        assert manifest[name].rows > 0
     dau = spark.read.parquet(manifest["daily_active_users"].path)
     assert sorted(map(tuple, dau.collect())) == sorted(map(tuple, jobs.daily_active_users(spark, small_dir).collect()))
     typed = spark.read.parquet(manifest["typed_sessions"].path)
