@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playlytics import jobs
 from playlytics.plans import models
 from playlytics.plans.reference_sql import PREPARED_USERS, date_sql
+from playlytics.sources import MissingColumnsError
 from tests.conftest import data_root, duck
 
 
@@ -120,3 +121,13 @@ def test_nightly_build_writes_every_table(spark, small_dir):
     assert sorted(map(tuple, dau.collect())) == sorted(map(tuple, jobs.daily_active_users(spark, small_dir).collect()))
     typed = spark.read.parquet(manifest["typed_sessions"].path)
     assert typed.count() == jobs._tables(spark, small_dir).sessions.count()
+
+
+def test_validation_fails_when_a_required_column_is_absent(spark, small_dir, tmp_path):
+    for name in ("users", "sessions", "iaps", "spendevents"):
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "iaps":
+            df = df.drop("rev")
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(MissingColumnsError):
+        jobs.validate_game_tables(spark, str(tmp_path))
