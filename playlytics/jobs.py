@@ -180,6 +180,11 @@ def stickiness(spark: SparkSession, root: str) -> DataFrame:
     return engagement.stickiness(_typed_sessions(spark, root))
 
 
+def trailing_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: DAU and distinct devices active in the trailing 7 and 28 days."""
+    return engagement.trailing_active_users(_typed_sessions(spark, root))
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """DAU estimated with HyperLogLog++ sketches, for session logs too large for exact counts."""
     return engagement.approx_daily_active_users(_typed_sessions(spark, root))
@@ -567,6 +572,7 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("weekly_active_users", engagement.weekly_active_users(sessions))
     save("monthly_active_users", engagement.monthly_active_users(sessions))
     save("stickiness", engagement.stickiness(sessions))
+    save("trailing_active_users", engagement.trailing_active_users(sessions))
     save("cohort_retention", retention.cohort_retention(sessions))
     save("cohort_revenue", retention.cohort_revenue(sessions, iaps))
     save("day_n_retention", retention.day_n_retention(sessions, t.users))

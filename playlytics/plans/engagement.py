@@ -9,7 +9,7 @@ distinct pairs: MAU is not a sum of DAU.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import week_start, year_month
@@ -19,6 +19,9 @@ from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, ts_s
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 APPROX_RSD = 0.01
 
+# Lengths in days of the trailing activity windows.
+TRAILING_WINDOWS = (7, 28)
+
 
 def active_sessions(typed_sessions: DataFrame) -> DataFrame:
     """Session rows that count for activity: a device id and a parsed date."""
@@ -51,6 +54,56 @@ def stickiness(typed_sessions: DataFrame) -> DataFrame:
     )
 
 
+def trailing_active_users(typed_sessions: DataFrame, windows=TRAILING_WINDOWS) -> DataFrame:
+    """Per date with sessions: DAU and, for each ``n`` in ``windows``, the
+    distinct devices with a session in the ``n`` days ending that date
+    (``active_{n}d``), a rolling alternative to calendar-month MAU.
+
+    Exact, and without copying each device-day ``n`` times.  A device active
+    on date ``d`` counts for the dates ``d`` to ``d + n - 1``; its active
+    days (distinct, so at most one row per calendar day) are merged into runs
+    whose cover intervals touch, each run adds +1 on its first covered date
+    and -1 the day after its last, and a running sum over the per-date
+    totals gives the count.  The per-device windows share one partitioning by
+    device; the delta table holds at most one row per date and window.
+    """
+    pairs = active_sessions(typed_sessions).distinct()
+    sizes = sorted({int(w) for w in windows})
+    by_device = Window.partitionBy("udid").orderBy("date")
+    deltas = None
+    for n in sizes:
+        new_run = F.coalesce(F.datediff("date", F.lag("date").over(by_device)) > n, F.lit(True))
+        runs = (
+            pairs.withColumn("_new", new_run.cast("int"))
+            .withColumn("_run", F.sum("_new").over(by_device.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("udid", "_run")
+            .agg(F.min("date").alias("_start"), F.max("date").alias("_last"))
+        )
+        edges = runs.select(
+            F.lit(n).alias("_n"),
+            F.explode(
+                F.array(
+                    F.struct(F.col("_start").alias("date"), F.lit(1).alias("delta")),
+                    F.struct(F.date_add("_last", n).alias("date"), F.lit(-1).alias("delta")),
+                )
+            ).alias("_e"),
+        ).select("_n", "_e.date", "_e.delta")
+        deltas = edges if deltas is None else deltas.unionByName(edges)
+    # A zero for every active date and window, so each active date has a
+    # row to carry the running total even when no run starts or ends there.
+    active_dates = pairs.select("date").distinct()
+    zeros = active_dates.select(
+        F.explode(F.array(*[F.lit(n) for n in sizes])).alias("_n"), "date", F.lit(0).alias("delta")
+    )
+    per_date = deltas.unionByName(zeros).groupBy("_n", "date").agg(F.sum("delta").alias("_delta"))
+    running = Window.partitionBy("_n").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    covered = per_date.withColumn("_active", F.sum("_delta").over(running))
+    wide = covered.groupBy("date").pivot("_n", sizes).agg(F.first("_active"))
+    wide = wide.select("date", *[F.col(str(n)).cast("bigint").alias(f"active_{n}d") for n in sizes])
+    dau = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
+    return dau.join(wide, "date", "left").select("date", "dau", *[c for c in wide.columns if c != "date"])
+
+
 def approx_daily_active_users(typed_sessions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated DAU from a HyperLogLog++ sketch per date: one shuffle of
     fixed-size sketches instead of distinct pairs."""
@@ -106,3 +159,11 @@ FROM t WHERE ts IS NOT NULL GROUP BY 1"""
 DAU_BY_COUNTRY_SQL = f"""WITH {ACTIVE_SESSIONS}, {PREPARED_USERS}
 SELECT act.date, c.country, count(DISTINCT act.udid) AS dau
 FROM act LEFT JOIN (SELECT DISTINCT udid, country FROM pu) c USING (udid) GROUP BY 1, 2"""
+
+TRAILING_ACTIVE_USERS_SQL = f"""WITH {ACTIVE_SESSIONS},
+pairs AS (SELECT DISTINCT udid, date FROM act),
+days AS (SELECT date, count(*) AS dau FROM pairs GROUP BY date)
+SELECT d.date, d.dau,
+       (SELECT count(DISTINCT p.udid) FROM pairs p WHERE p.date BETWEEN d.date - 6 AND d.date) AS active_7d,
+       (SELECT count(DISTINCT p.udid) FROM pairs p WHERE p.date BETWEEN d.date - 27 AND d.date) AS active_28d
+FROM days d"""
