@@ -408,6 +408,13 @@ def chapter_funnel(spark: SparkSession, root: str) -> DataFrame:
     return content.chapter_funnel(_tables(spark, root).spendevents)
 
 
+def chapter_dropoff_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per status, story and chapter: devices reaching it, going on, and the drop-off share."""
+    t = _tables(spark, root)
+    seg = segments.segment_users(t.users, t.iaps, t.spendevents)
+    return content.chapter_dropoff_by_status(t.spendevents, seg)
+
+
 def gem_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per device: gems earned, gems spent and net movement."""
     return content.gem_balance(_tables(spark, root).spendevents)
@@ -589,6 +596,7 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("sessions_histogram", distributions.sessions_histogram(feats))
     save("spend_content_shares", content.spend_content_shares(seg_events))
     save("spend_events_by_date", content.spend_events_by_date(seg_events))
+    save("chapter_dropoff_by_status", content.chapter_dropoff_by_status(t.spendevents, segmented))
 
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
