@@ -13,7 +13,11 @@ a large cluster depends on a handful of session settings:
 * the planner broadcasts a join side only when its measured or estimated
   size is under ``autoBroadcastJoinThreshold``; above it the join shuffles;
 * timestamps are wall-clock values without a zone, so the session zone is
-  pinned to UTC and results never depend on where the job runs.
+  pinned to UTC and results never depend on where the job runs;
+* streaming state (the live per-device rollup keeps one entry per device)
+  lives in RocksDB on executor disk rather than in the JVM heap.  A
+  checkpoint keeps the provider it was started with, so set this before a
+  live table's first run.
 
 The shared checkpoint folder (``spark.checkpoint.dir``) is read from the
 session; :func:`build_session` sets one only when asked to, as in local runs.
@@ -34,6 +38,9 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

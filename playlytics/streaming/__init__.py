@@ -5,7 +5,9 @@ Each live table reads a raw log as a file stream and maintains its output with
 own ``batch_id`` partition (rewritten, not duplicated, when Spark replays the
 batch after a restart), then refreshes only the output keys the batch touched.
 The output therefore equals the batch job over the same rows however the rows
-were split into micro-batches, late rows included.
+were split into micro-batches, late rows included.  The per-device session
+rollup instead keeps its running totals in Spark's state store and writes
+only the devices each batch changed.
 """
 
 from playlytics.streaming.sources import stream_table

@@ -57,6 +57,7 @@ ROLLUP_STATE = T.StructType(
         T.StructField("last_date", T.DateType()),
     ]
 )
+ROLLUP_CHANGES = T.StructType([*ROLLUP_STATE.fields, T.StructField("batch_id", T.LongType())])
 LEVEL_STATE = T.StructType([T.StructField("udid", T.StringType()), T.StructField("level", T.IntegerType())])
 TYPED_SESSION_COLUMNS = ["udid", "ts", "date", "session_num", "active_period"]
 
@@ -202,48 +203,58 @@ def live_user_rollup(
     trigger: dict = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-device sessions, first and last date, merged batch by batch into a
-    versioned table keyed by ``udid``.  A batch already merged (replayed after
-    a restart) is skipped, so no session counts twice."""
-    table = VersionedTable(spark, f"{out_dir}/rollup", ROLLUP_STATE)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch("sessions", batch_id):
-            return
-        partial = (
-            prepare_sessions(batch)
-            .filter(F.col("udid").isNotNull())
-            .groupBy("udid")
-            .agg(
-                F.count(F.lit(1)).alias("sessions_n"),
-                F.min("date").alias("first_date"),
-                F.max("date").alias("last_date"),
-            )
-        )
-        merged = (
-            table.read()
-            .unionByName(partial)
-            .groupBy("udid")
-            .agg(
-                F.sum("sessions_n").alias("sessions_n"),
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-            )
+    """Per-device sessions, first and last date, as a stateful streaming
+    aggregation.
+
+    Spark keeps each device's running rollup in the query's state store
+    (under ``checkpoint_dir``).  In update mode a micro-batch emits only the
+    devices it changed, with their new totals, and the sink writes those rows
+    into the batch's own ``batch_id`` partition of ``out_dir/rollup_changes``,
+    so the work per batch follows the batch, not the number of devices.  A
+    batch replayed after a restart recomputes the same rows from the same
+    state version and rewrites its partition.  Readers take each device's row
+    from its latest batch.
+    """
+    changes_path = f"{out_dir}/rollup_changes"
+    stream = stream_table(spark, sessions_path, "sessions", max_files_per_trigger)
+    rollup = (
+        prepare_sessions(stream)
+        .filter(F.col("udid").isNotNull())
+        .groupBy("udid")
+        .agg(
+            F.count(F.lit(1)).alias("sessions_n"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
-        table.commit(merged, "sessions", batch_id)
+    )
 
-    stream = stream_table(spark, sessions_path, "sessions", max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_batch_partition(changed, changes_path, batch_id)
+
+    return (
+        rollup.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def read_live_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = VersionedTable(spark, f"{out_dir}/rollup", ROLLUP_STATE).read()
-    return state.select(
+    """The current rollup: each device's row from the latest batch that
+    changed it (one row per device and batch, reduced per device)."""
+    changes = read_if_exists(spark, f"{out_dir}/rollup_changes", ROLLUP_CHANGES)
+    if changes is None:
+        changes = spark.createDataFrame([], ROLLUP_CHANGES)
+    latest = changes.groupBy("udid").agg(
+        F.max_by(F.struct("sessions_n", "first_date", "last_date"), "batch_id").alias("_r")
+    )
+    return latest.select(
         "udid",
-        "sessions_n",
-        "first_date",
-        "last_date",
-        F.datediff("last_date", "first_date").alias("sessions_day"),
+        "_r.sessions_n",
+        "_r.first_date",
+        "_r.last_date",
+        F.datediff("_r.last_date", "_r.first_date").alias("sessions_day"),
     )
 
 
