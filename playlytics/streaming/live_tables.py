@@ -15,8 +15,6 @@ refreshed only for the keys (dates, devices) the batch touched.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -260,7 +258,8 @@ def read_live_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Conversion status ---------------------------------------------------------------
 
-_SEGMENT_LOCK = threading.Lock()
+SEEN_IDS = T.StructType([T.StructField("udid", T.StringType()), T.StructField("batch_id", T.LongType())])
+SOURCE_LEVELS = (("iaps", 2), ("spendevents", 1))
 
 
 def live_segment_status(
@@ -274,41 +273,47 @@ def live_segment_status(
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Each device's conversion status as purchases and currency events
-    arrive.  Both streams raise a device's level (1 currency event, 2
-    purchase) in one versioned table; merging takes the greater level, which
-    is order-free and harmless to repeat.  The two queries share the table,
-    so their merges take turns under a lock.  The status table joins the
-    fixed device table with the levels."""
-    levels = VersionedTable(spark, f"{out_dir}/levels", LEVEL_STATE)
-
-    def handler(source: str, level: int):
+    arrive.
+
+    A status only ever rises (a currency event makes a device Potential, a
+    purchase Converted), so no running state is needed: each micro-batch of
+    either stream writes the distinct device ids it saw into its own
+    ``batch_id`` partition of ``out_dir/seen/<source>``.  The work per batch
+    follows the batch, a replayed batch rewrites its partition, and the two
+    queries never write the same files.  Readers give each device the
+    highest level among its sightings; the order in which the two streams
+    arrive does not matter."""
+
+    def handler(source: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
             ids = batch.filter(F.col("udid").isNotNull()).select("udid").distinct()
-            with _SEGMENT_LOCK:
-                if levels.has_batch(source, batch_id):
-                    return
-                merged = (
-                    levels.read()
-                    .unionByName(ids.withColumn("level", F.lit(level)))
-                    .groupBy("udid")
-                    .agg(F.max("level").alias("level"))
-                )
-                levels.commit(merged, source, batch_id)
+            write_batch_partition(ids, f"{out_dir}/seen/{source}", batch_id)
 
         return handle
 
     devices = distinct_users(prepare_users(users)).select("udid")
     devices.write.mode("overwrite").parquet(f"{out_dir}/devices")
+    paths = {"iaps": iaps_path, "spendevents": spendevents_path}
     queries = []
-    for source, path, level in (("iaps", iaps_path, 2), ("spendevents", spendevents_path, 1)):
-        stream = stream_table(spark, path, source, max_files_per_trigger)
-        queries.append(_start(stream, handler(source, level), f"{checkpoint_dir}/{source}", trigger))
+    for source, _level in SOURCE_LEVELS:
+        stream = stream_table(spark, paths[source], source, max_files_per_trigger)
+        queries.append(_start(stream, handler(source), f"{checkpoint_dir}/{source}", trigger))
     return queries
 
 
 def read_live_segment_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every device of the device table with its current status."""
     devices = spark.read.parquet(f"{out_dir}/devices")
-    levels = VersionedTable(spark, f"{out_dir}/levels", LEVEL_STATE).read()
+    sightings = None
+    for source, level in SOURCE_LEVELS:
+        seen = read_if_exists(spark, f"{out_dir}/seen/{source}", SEEN_IDS)
+        if seen is None:
+            continue
+        seen = seen.select("udid", F.lit(level).alias("level"))
+        sightings = seen if sightings is None else sightings.unionByName(seen)
+    if sightings is None:
+        sightings = spark.createDataFrame([], LEVEL_STATE)
+    levels = sightings.groupBy("udid").agg(F.max("level").alias("level"))
     return devices.join(levels, "udid", "left").select(
         "udid", status_from_levels(F.coalesce("level", F.lit(0))).alias("status")
     )
