@@ -301,6 +301,11 @@ def install_cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     return monetization.install_cohort_ltv(prepare.prepare_purchases(t.iaps), t.users)
 
 
+def purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Days between repeat buyers' consecutive purchase days, per product family."""
+    return monetization.purchase_intervals(prepare.prepare_purchases(_tables(spark, root).iaps))
+
+
 def first_purchase_product(spark: SparkSession, root: str) -> DataFrame:
     """Paying devices per product family of their first purchase."""
     return monetization.first_purchase_product(prepare.prepare_purchases(_tables(spark, root).iaps))

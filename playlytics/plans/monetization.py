@@ -200,6 +200,33 @@ def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = L
     )
 
 
+def purchase_intervals(typed_iaps: DataFrame) -> DataFrame:
+    """Days between a repeat buyer's consecutive purchase days, by the
+    product family bought on the later day, to time offers.
+
+    ``purchases`` counts (device, later day, family) combinations that lie
+    ``interval_days`` after the device's previous purchase day;
+    ``buyers`` the distinct devices among them.  A device's first purchase
+    day has no interval.  Rows need a device id and a parsed date.
+
+    Purchases are reduced to distinct (device, day) pairs before the
+    ordered window, so a device holds at most one row per calendar day in
+    it however many purchases it makes.
+    """
+    bought = typed_iaps.filter(F.col("udid").isNotNull() & F.col("date").isNotNull())
+    days = bought.select("udid", "date").distinct()
+    previous = F.lag("date").over(Window.partitionBy("udid").orderBy("date"))
+    gaps = days.select("udid", "date", F.datediff("date", previous).alias("interval_days")).filter(
+        F.col("interval_days").isNotNull()
+    )
+    families = bought.select("udid", "date", "prod_names").distinct()
+    return (
+        gaps.join(families, ["udid", "date"], "inner")
+        .groupBy("prod_names", F.col("interval_days").cast("int").alias("interval_days"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("udid").alias("buyers"))
+    )
+
+
 # DuckDB reference SQL over the raw tables, stating what the jobs return.
 
 _PROD_NAMES = "split_part(prod_name, '_', 1) || '_' || split_part(prod_name, '_', 2) || '_' || split_part(prod_name, '_', 3)"
@@ -264,3 +291,11 @@ SELECT install_week, day, installs, revenue,
        sum(revenue) OVER (PARTITION BY install_week ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / installs AS ltv,
        coalesce(install_week + day + 6 <= last.last_date, false) AS complete
 FROM c, last"""
+
+PURCHASE_INTERVALS_SQL = f"""WITH b AS (SELECT udid, {date_sql('date')} AS date, {_PROD_NAMES} AS prod_names FROM iaps
+           WHERE udid IS NOT NULL AND {date_sql('date')} IS NOT NULL),
+d AS (SELECT DISTINCT udid, date FROM b),
+g AS (SELECT udid, date, CAST(date - lag(date) OVER (PARTITION BY udid ORDER BY date) AS INTEGER) AS interval_days FROM d),
+f AS (SELECT DISTINCT udid, date, prod_names FROM b)
+SELECT f.prod_names, g.interval_days, count(*) AS purchases, count(DISTINCT g.udid) AS buyers
+FROM g JOIN f USING (udid, date) WHERE g.interval_days IS NOT NULL GROUP BY 1, 2"""

@@ -81,3 +81,29 @@ def test_install_cohort_ltv_accumulates_revenue_per_install(spark):
     assert abs(by_day[30].ltv - 250.0) < 1e-9
     # The log's last purchase is 5/1, so every day of this week is complete.
     assert all(r.complete for r in week)
+
+
+def test_purchase_intervals_use_distinct_purchase_days(spark):
+    iaps = spark.createDataFrame(
+        [
+            ("A", "3/1/16 10:00", "3/1/16", "iap_1_gems_1", "gems", 100),
+            ("A", "3/1/16 11:00", "3/1/16", "iap_1_gems_1", "gems", 100),  # same day again
+            ("A", "3/4/16 10:00", "3/4/16", "iap_1_gems_2", "gems", 200),
+            ("A", "3/4/16 10:05", "3/4/16", "value_pack", "pack", 500),
+            ("B", "3/2/16 10:00", "3/2/16", "iap_1_gems_1", "gems", 100),  # one purchase day only
+            ("C", "3/1/16 10:00", "3/1/16", "iap_1_gems_1", "gems", 100),
+            ("C", "3/5/16 10:00", "3/5/16", "iap_1_gems_1", "gems", 100),
+            ("C", "3/9/16 10:00", "3/9/16", "iap_1_gems_2", "gems", 100),
+            ("C", "3/7/16 10:00", "NA", "iap_1_gems_1", "gems", 100),  # unparsable date
+        ],
+        IAPS,
+    )
+    got = {
+        (r.prod_names, r.interval_days): (r.purchases, r.buyers)
+        for r in monetization.purchase_intervals(prepare.prepare_purchases(iaps)).collect()
+    }
+    assert got == {
+        ("iap_1_gems", 3): (1, 1),
+        ("value_pack_", 3): (1, 1),  # family: first three parts, the third empty
+        ("iap_1_gems", 4): (2, 1),
+    }
