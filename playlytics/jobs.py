@@ -590,6 +590,7 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("day_n_retention", retention.day_n_retention(sessions, t.users))
     save("session_gaps", retention.session_gaps(sessions, segmented))
     save("install_cohort_ltv", monetization.install_cohort_ltv(iaps, t.users))
+    save("purchase_intervals", monetization.purchase_intervals(iaps))
     save("paying_user_rate", monetization.paying_user_rate(iaps, sessions))
     save("daily_revenue", monetization.daily_revenue(iaps))
     save("arppu", monetization.arppu(t.iaps))
