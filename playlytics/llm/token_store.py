@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,6 +32,12 @@ from tokenizers import Tokenizer
 #: How byte-level BPE tokenizers cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
+
+#: Characters that often end a word and are pieces of their own there.
+ENDS = ".,;:!?"
+
 CHUNK_FIELDS = "part int, chunk int, dictionary string, doc_ids array<long>, tokens array<long>, offsets array<long>, payload binary"
 
 
@@ -57,8 +64,8 @@ class TextEncoder:
     other tokenizer encodes whole texts.
     """
 
-    #: Words that are kept; beyond that the memory is cleared.
-    MOST_WORDS = 400_000
+    #: Words that are kept.  Frequent ones come early, so later ones are worked out each time.
+    MOST_KEPT = 800_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -73,39 +80,50 @@ class TextEncoder:
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = _Pieces(self)
         self.words = _Words(self)
 
     def packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
-
-    def _by_pieces(self, text: str) -> bytes:
-        out = []
-        for piece in PIECES.findall(text):
-            known = self.pieces.get(piece)
-            if known is None:
-                letters = piece.encode().decode("latin-1").translate(self.letters)
-                known = self.pieces[piece] = self.packed([t.id for t in self.model.tokenize(letters)])
-            out.append(known)
-        return b"".join(out)
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def piece(self, piece: str) -> bytes:
+        # The vocabulary writes each byte as a letter; printable ASCII but the space stands for itself.
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece.replace(" ", SPACE) if plain else piece.encode().decode("latin-1").translate(self.letters)
+        return self.packed([t.id for t in self.model.tokenize(letters)])
+
+    def by_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def encode(self, text: str) -> bytes:
         if not self.by_piece or any(s in text for s in self.special):
             return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self.words) + len(self.pieces) > self.MOST_WORDS:
-            self.words.clear()
-            self.pieces.clear()
         first, space, rest = text.partition(" ")
         try:
-            return self._by_pieces(first) + (b"".join(map(self.words.__getitem__, rest.split(" "))) if space else b"")
+            return self.by_pieces(first) + (b"".join(map(self.words.__getitem__, rest.split(" "))) if space else b"")
         except _WhiteSpaceRun:
-            return self._by_pieces(text)
+            return self.by_pieces(text)
 
 
 class _WhiteSpaceRun(Exception):
     """A space is followed by more white space, so the text can't be cut at it."""
 
 
+class _Pieces(dict):
+    """Ids of a piece, other than those that :class:`_Words` keeps."""
+
+    def __init__(self, encoder: TextEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[0] == " " and piece[1:].isalpha():
+            return self.encoder.words[piece[1:]]
+        found = self.encoder.piece(piece)
+        if len(self) < self.encoder.MOST_KEPT:
+            self[piece] = found
+        return found
+
+
 class _Words(dict):
     """Ids of a word with one space before it."""
 
@@ -113,10 +131,16 @@ class _Words(dict):
         self.encoder = encoder
 
     def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            found = self.encoder.piece(" " + word)
+            if len(self) < self.encoder.MOST_KEPT:
+                self[word] = found
+            return found
         if not word or word[0].isspace():
             raise _WhiteSpaceRun
-        self[word] = found = self.encoder._by_pieces(" " + word)
-        return found
+        if word[-1] in ENDS and word[:-1].isalpha():
+            return self[word[:-1]] + self.encoder.pieces[word[-1]]
+        return self.encoder.by_pieces(" " + word)
 
 
 def _byte_letters() -> dict[int, int]:
