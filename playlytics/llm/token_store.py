@@ -160,8 +160,11 @@ def train_dictionary(docs: DataFrame, definition: str, fmt: StoreFormat) -> byte
     """A dictionary from short documents, at most ``dictionary_docs`` of them,
     drawn by a hash; empty when there is too little to learn from."""
     short = docs.where(F.length("text").between(1, fmt.dictionary_chars)).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    # The hashes alone tell which texts to fetch.
+    draws = short.select("draw").orderBy("draw").limit(fmt.dictionary_docs)
+    last = draws.agg(F.max("draw").alias("last")).first()["last"]
     encoder = TextEncoder(definition)
-    samples = [encoder.encode(r["text"]) for r in short.orderBy("draw").limit(fmt.dictionary_docs).collect()]
+    samples = [encoder.encode(r["text"]) for r in short.where(F.col("draw") <= last).limit(fmt.dictionary_docs).collect()]
     try:
         return zstandard.train_dictionary(fmt.dictionary_bytes, samples).as_bytes()
     except zstandard.ZstdError:
