@@ -166,7 +166,8 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame
     sizes = written(document_sizes(docs), "source_mix")
     targets = written(source_targets(sizes, mix), "source_mix")
     placed = written(_positions(sizes, mix), "source_mix")
-    ranges = written(taken_ranges(placed, block_slots(targets, mix), mix), "source_mix")
+    slots = written(block_slots(targets, mix), "source_mix")
+    ranges = written(taken_ranges(placed, slots, mix), "source_mix")
     taken = ranges.groupBy("key", "start").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
     found = placed.join(taken, ["key", "start"], "left").withColumn(
         "taken", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
