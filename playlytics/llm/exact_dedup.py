@@ -14,12 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.tables import join_group_summary, written
+from playlytics.llm.tables import BITMAP_CELLS, is_set, join_group_summary, number_of_bitmaps, written
 
-#: Cells of one bitmap, as Spark's bitmap functions build them.
-BITMAP_CELLS = 32768
-#: The filter grows with the table up to so many bitmaps, 32 MB; beyond that it lets more unique rows through to the shuffle.
-MOST_BITMAPS = 8192
 CELLS_PER_ROW = 16
 
 
@@ -33,11 +29,6 @@ def _cells(digest: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(BITMAP_CELLS)) for i in (1, 2)]
 
 
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, (cell / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (cell % 8).cast("int")) == 1
-
-
 def maybe_repeated(digests: DataFrame, bitmaps: int) -> DataFrame:
     """``digests`` with ``repeated``: false only where no other row has the same text_sha256."""
     placed = digests.withColumn("bitmap", F.pmod(F.xxhash64("text_sha256"), F.lit(bitmaps)))
@@ -49,7 +40,7 @@ def maybe_repeated(digests: DataFrame, bitmaps: int) -> DataFrame:
     )
     filters = hit_again.groupBy("bitmap").agg(F.bitmap_construct_agg("cell").alias("cells"))
     tested = placed.join(F.broadcast(filters), "bitmap", "left")
-    first, second = (_is_set(F.col("cells"), c) for c in _cells(F.col("text_sha256")))
+    first, second = (is_set(F.col("cells"), c) for c in _cells(F.col("text_sha256")))
     return tested.select(*digests.columns, F.coalesce(first & second, F.lit(False)).alias("repeated"))
 
 
@@ -62,7 +53,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     whole group has none.  Repeated rows of the doc_id that stays all stay.
     """
     digests = written(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "exact_duplicates")
-    bitmaps = min(MOST_BITMAPS, 1 + digests.count() * CELLS_PER_ROW // BITMAP_CELLS)
+    bitmaps = number_of_bitmaps(digests.count() * CELLS_PER_ROW)
     tested = written(maybe_repeated(digests, bitmaps), "exact_duplicates")
     again = tested.where("repeated").drop("repeated")
     groups = again.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

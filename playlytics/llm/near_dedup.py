@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.tables import connected_components, join_group_summary, written
+from playlytics.llm.tables import connected_components, join_group_summary, rows_with_ids, written
 from playlytics.llm.words import WHITE_SPACE, blocks, mixed, n_grams, split_words
 
 
@@ -171,32 +171,18 @@ def n_grams_of_bands(bands: np.ndarray) -> np.ndarray:
 def _verified(docs: DataFrame, tiles: DataFrame, p: NearDuplicates) -> DataFrame:
     """Links (a, b) between the members of each tile; ``tiles`` has tile and id."""
 
-    def sets(batches):
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), p.shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
-
     def compare(batches):
         for group in _groups(batches, "tile"):
             ids, first = np.unique(group["id"].to_numpy(), return_index=True)
-            found = [np.frombuffer(group["shingles"][int(i)].as_py(), np.uint64) for i in first]
+            found = list(shingle_sets(group["text"].take(pa.array(first)).to_pylist(), p.shingle_words))
             links = links_within(ids, found, p) if len(ids) > 1 else []
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
-    wanted = tiles.select("id").distinct()
-    shingles = (
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .join(wanted, "id", "left_semi")
-        .mapInArrow(sets, "id long, shingles binary")
-    )
-    return (
-        tiles.join(shingles, "id")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .select("tile", "id", "shingles")
-        .mapInArrow(compare, "a long, b long")
-    )
+    wanted = written(tiles.select("id").distinct(), "near_duplicates")
+    texts = rows_with_ids(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), wanted)
+    together = tiles.join(texts, "id").select("tile", "id", "text").repartition("tile").sortWithinPartitions("tile")
+    return together.mapInArrow(compare, "a long, b long")
 
 
 def _buckets(classes: DataFrame, p: NearDuplicates) -> tuple[DataFrame, DataFrame]:

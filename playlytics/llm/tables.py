@@ -3,7 +3,7 @@ share a few very frequent keys, and connected components of a link table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.workspace import run_folder
@@ -11,6 +11,11 @@ from playlytics.workspace import run_folder
 #: A key that holds more than one in so many rows is joined by broadcast, so at most this many keys are.
 HOT_KEYS = 1000
 
+#: Cells of one bitmap, as Spark's bitmap functions build them.
+BITMAP_CELLS = 32768
+#: Filters grow with the table up to so many bitmaps, 32 MB; beyond that they let more rows through to the exact join.
+MOST_BITMAPS = 8192
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table of a folder."""
@@ -44,6 +49,27 @@ def join_group_summary(rows: DataFrame, groups: DataFrame, key: str, size: str)
 
 
 
+def number_of_bitmaps(cells: int) -> int:
+    """Bitmaps for a filter of about so many cells."""
+    return min(MOST_BITMAPS, 1 + cells // BITMAP_CELLS)
+
+
+def is_set(bitmap: Column, cell: Column) -> Column:
+    """Whether a cell of a bitmap is set."""
+    byte = F.conv(F.hex(F.substring(bitmap, (cell / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (cell % 8).cast("int")) == 1
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids`` (a written table).  A Bloom filter
+    leaves out most others where they lie, so wide rows aren't shuffled in vain."""
+    bitmaps = number_of_bitmaps(ids.count() * 16)
+    bitmap, cell = F.pmod(F.xxhash64("id"), F.lit(bitmaps)).alias("bitmap"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(BITMAP_CELLS))
+    filters = ids.select(bitmap, cell.alias("cell")).groupBy("bitmap").agg(F.bitmap_construct_agg("cell").alias("cells"))
+    passed = rows.withColumn("bitmap", bitmap).join(F.broadcast(filters), "bitmap").where(is_set(F.col("cells"), cell))
+    return passed.select(rows.columns).join(ids, "id", "left_semi")
+
+
 def connected_components(links: DataFrame, name: str) -> DataFrame:
     """(id, component) for every id in ``links`` (columns ``a`` and ``b``);
     the component is the smallest id that can be reached.
