@@ -1,13 +1,9 @@
 """Structured Streaming versions of the headline tables.
 
-Each live table reads a raw log as a file stream and maintains its output with
-``foreachBatch``.  Every micro-batch first writes what it contributes into its
-own ``batch_id`` partition (rewritten, not duplicated, when Spark replays the
-batch after a restart), then refreshes only the output keys the batch touched.
-The output therefore equals the batch job over the same rows however the rows
-were split into micro-batches, late rows included.  The per-device session
-rollup instead keeps its running totals in Spark's state store and writes
-only the devices each batch changed.
+Each live table reads raw logs as file streams and maintains its output with
+``foreachBatch``, changing only the dates or devices that a micro-batch
+touches.  It equals the batch job over the same rows however the rows were
+split into micro-batches, late and replayed ones included.
 """
 
 from playlytics.streaming.sources import stream_table

@@ -1,23 +1,22 @@
 """Live tables kept current by Structured Streaming.
 
-Each ``live_*`` function starts one streaming query (or two, for the segment
-status) over a raw log folder, writes its tables under ``out_dir`` and keeps
-its progress in ``checkpoint_dir``; restarting with the same folders resumes
-where the last committed micro-batch ended.  ``trigger`` is passed to
+Each ``live_*`` function starts one streaming query over raw log folders,
+writes its tables under ``out_dir`` and keeps its progress in
+``checkpoint_dir``; restarting with the same folders resumes where the last
+committed micro-batch ended.  ``trigger`` is passed to
 ``DataStreamWriter.trigger`` (``{"availableNow": True}`` processes what has
 arrived and stops; ``{"processingTime": "1 minute"}`` runs continuously).
 
-Micro-batch bookkeeping follows :mod:`playlytics.streaming.storage`: a
-batch's contribution lands in its own ``batch_id`` partition, so a batch that
-Spark replays after a failure rewrites rather than repeats it, and outputs are
-refreshed only for the keys (dates, devices) the batch touched.
+Daily tables are foldered by date, as are the partial results behind them, so
+a batch reads and rewrites only the dates it touches.  Per-device tables hold
+one row per device; Spark's state store knows each device's current values,
+and a batch merges those that it changed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playlytics.plans.engagement import active_sessions
@@ -25,50 +24,31 @@ from playlytics.plans.prepare import distinct_users, prepare_purchases, prepare_
 from playlytics.plans.prepare import quarantine_reason
 from playlytics.plans.segments import status_from_levels
 from playlytics.streaming.sources import stream_table
-from playlytics.streaming.storage import VersionedTable, read_if_exists, write_batch_partition
+from playlytics.streaming.storage import KeyedTable, create_table, read_table, replace_partitions, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
-SESSION_PAIRS = T.StructType([T.StructField("udid", T.StringType()), T.StructField("date", T.DateType())])
-DAU_SCHEMA = T.StructType([T.StructField("dau", T.LongType()), T.StructField("date", T.DateType())])
-REVENUE_PARTIALS = T.StructType(
-    [
-        T.StructField("udid", T.StringType()),
-        T.StructField("purchases", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-REVENUE_SCHEMA = T.StructType(
-    [
-        T.StructField("purchases", T.LongType()),
-        T.StructField("payers", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-ROLLUP_STATE = T.StructType(
-    [
-        T.StructField("udid", T.StringType()),
-        T.StructField("sessions_n", T.LongType()),
-        T.StructField("first_date", T.DateType()),
-        T.StructField("last_date", T.DateType()),
-    ]
-)
-ROLLUP_CHANGES = T.StructType([*ROLLUP_STATE.fields, T.StructField("batch_id", T.LongType())])
-LEVEL_STATE = T.StructType([T.StructField("udid", T.StringType()), T.StructField("level", T.IntegerType())])
-TYPED_SESSION_COLUMNS = ["udid", "ts", "date", "session_num", "active_period"]
+PAIRS = "udid string, date date, batch_id long"
+DAU = "dau long, date date"
+PARTIAL_REVENUE = "udid string, purchases long, revenue long, date date, batch_id long"
+REVENUE = "purchases long, payers long, revenue long, date date"
+ROLLUP = "udid string, sessions_n long, first_date date, last_date date"
+LEVELS = "udid string, level int"
+INGESTED = {
+    "sessions": "udid string, ts timestamp_ntz, date date, session_num long, active_period string, batch_id long",
+    "quarantine": "table_name string, udid string, ts string, date string, reason string, batch_id long",
+}
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
-    return stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
-def _dates_of(batch_rows: DataFrame) -> list:
-    """The distinct dates of a micro-batch, to restrict a refresh to them.
-    Dates are bounded by the calendar (a few thousand at most), so the list
-    is small enough for the driver and becomes a pushed-down filter."""
-    return [r[0] for r in batch_rows.select("date").distinct().collect()]
+def _of_touched_dates(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose date occurs in a micro-batch.  The dates
+    are bounded by the calendar, and as a filter they select the folders to read."""
+    return stored.filter(F.col("date").isin([r["date"] for r in batch_rows.select("date").distinct().collect()]))
 
 
 # Daily active devices ----------------------------------------------------------
@@ -82,30 +62,25 @@ def live_daily_active_users(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """DAU per date, exact.  Each batch stores its distinct (date, device)
-    pairs, recounts the dates it touched from all stored pairs and upserts
-    those dates into the versioned DAU table (one row per date)."""
-    pairs_path = f"{out_dir}/pairs"
-    table = VersionedTable(spark, f"{out_dir}/dau", DAU_SCHEMA)
+    pairs and recounts the dates it touched from all pairs of these dates."""
+    pairs_path, dau_path = f"{out_dir}/pairs", f"{out_dir}/dau"
+    create_table(spark, pairs_path, PAIRS, ("date", "batch_id"))
+    create_table(spark, dau_path, DAU, ("date",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = active_sessions(prepare_sessions(batch)).distinct().persist()
         try:
-            write_batch_partition(pairs, pairs_path, batch_id, ["date"])
-            if table.has_batch("sessions", batch_id):
-                return
-            stored = spark.read.schema(SESSION_PAIRS).parquet(pairs_path)
-            touched = stored.filter(F.col("date").isin(_dates_of(pairs)))
-            dau = touched.groupBy("date").agg(F.count_distinct("udid").alias("dau"))
-            table.upsert(dau, ["date"], "sessions", batch_id)
+            write_batch(pairs, pairs_path, batch_id, ("date",))
+            touched = _of_touched_dates(read_table(spark, pairs_path, PAIRS), pairs)
+            replace_partitions(touched.groupBy("date").agg(F.count_distinct("udid").alias("dau")), dau_path, ["date"])
         finally:
             pairs.unpersist()
 
-    stream = stream_table(spark, sessions_path, "sessions", max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger)
+    return _start(stream_table(spark, sessions_path, "sessions", max_files_per_trigger), handle, checkpoint_dir, trigger)
 
 
 def read_live_daily_active_users(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(spark, f"{out_dir}/dau", DAU_SCHEMA).read().select("date", "dau")
+    return read_table(spark, f"{out_dir}/dau", DAU).select("date", "dau")
 
 
 # Daily revenue --------------------------------------------------------------------
@@ -118,42 +93,32 @@ def live_daily_revenue(
     trigger: dict = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Purchases, payers and revenue per date.  Each batch stores per
-    (date, device) purchase counts and revenue, re-aggregates the dates it
-    touched and upserts them into the versioned revenue table."""
-    partials_path = f"{out_dir}/partials"
-    table = VersionedTable(spark, f"{out_dir}/revenue", REVENUE_SCHEMA)
+    """Purchases, payers and revenue per date.  Each batch stores purchases
+    and revenue per date and device and sums up the dates it touched again."""
+    partials_path, revenue_path = f"{out_dir}/partials", f"{out_dir}/revenue"
+    create_table(spark, partials_path, PARTIAL_REVENUE, ("date", "batch_id"))
+    create_table(spark, revenue_path, REVENUE, ("date",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = prepare_purchases(batch).filter(F.col("date").isNotNull())
-        partial = (
-            typed.groupBy("date", "udid")
-            .agg(F.count(F.lit(1)).alias("purchases"), F.sum("rev").alias("revenue"))
-            .persist()
-        )
+        partial = typed.groupBy("date", "udid").agg(F.count(F.lit(1)).alias("purchases"), F.sum("rev").alias("revenue")).persist()
         try:
-            write_batch_partition(partial, partials_path, batch_id, ["date"])
-            if table.has_batch("iaps", batch_id):
-                return
-            stored = spark.read.schema(REVENUE_PARTIALS).parquet(partials_path)
-            touched = stored.filter(F.col("date").isin(_dates_of(partial)))
+            write_batch(partial, partials_path, batch_id, ("date",))
+            touched = _of_touched_dates(read_table(spark, partials_path, PARTIAL_REVENUE), partial)
             daily = touched.groupBy("date").agg(
                 F.sum("purchases").alias("purchases"),
                 F.count_distinct("udid").alias("payers"),
                 F.sum("revenue").alias("revenue"),
             )
-            table.upsert(daily, ["date"], "iaps", batch_id)
+            replace_partitions(daily, revenue_path, ["date"])
         finally:
             partial.unpersist()
 
-    stream = stream_table(spark, iaps_path, "iaps", max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger)
+    return _start(stream_table(spark, iaps_path, "iaps", max_files_per_trigger), handle, checkpoint_dir, trigger)
 
 
 def read_live_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(spark, f"{out_dir}/revenue", REVENUE_SCHEMA).read().select(
-        "date", "purchases", "payers", "revenue"
-    )
+    return read_table(spark, f"{out_dir}/revenue", REVENUE).select("date", "purchases", "payers", "revenue")
 
 
 # Typed session ingest -----------------------------------------------------------
@@ -169,29 +134,38 @@ def live_sessions_ingest(
     """Append usable typed sessions to ``out_dir/sessions`` and unusable raw
     rows, with their reason, to ``out_dir/quarantine``; each batch under its
     own ``batch_id`` partition, so a replay neither loses nor repeats rows."""
+    for name, schema in INGESTED.items():
+        create_table(spark, f"{out_dir}/{name}", schema, ("batch_id",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", quarantine_reason()).persist()
         try:
-            good = prepare_sessions(tagged.filter(F.col("reason").isNull())).select(*TYPED_SESSION_COLUMNS)
+            good = prepare_sessions(tagged.filter(F.col("reason").isNull()))
             bad = tagged.filter(F.col("reason").isNotNull()).select(
                 F.lit("sessions").alias("table_name"), "udid", "ts", "date", "reason"
             )
-            write_batch_partition(good, f"{out_dir}/sessions", batch_id)
-            write_batch_partition(bad, f"{out_dir}/quarantine", batch_id)
+            write_batch(good.select("udid", "ts", "date", "session_num", "active_period"), f"{out_dir}/sessions", batch_id)
+            write_batch(bad, f"{out_dir}/quarantine", batch_id)
         finally:
             tagged.unpersist()
 
-    stream = stream_table(spark, sessions_path, "sessions", max_files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, trigger)
+    return _start(stream_table(spark, sessions_path, "sessions", max_files_per_trigger), handle, checkpoint_dir, trigger)
 
 
 def read_live_sessions(spark: SparkSession, out_dir: str, table: str = "sessions") -> DataFrame:
-    df = read_if_exists(spark, f"{out_dir}/{table}", None)
-    return df.drop("batch_id") if df is not None else None
+    """``sessions``, or the rows in ``quarantine``."""
+    return read_table(spark, f"{out_dir}/{table}", INGESTED[table]).drop("batch_id")
 
 
-# Per-device session rollup ----------------------------------------------------
+# Per-device tables ------------------------------------------------------------------
+
+def _keep_merged(current: DataFrame, table: KeyedTable, checkpoint_dir: str, trigger: dict) -> StreamingQuery:
+    """Merge each device's values into ``table`` whenever a micro-batch changes
+    them.  ``current`` is a streaming aggregation by device: in update mode it
+    gives whole new values, so merging them twice changes nothing."""
+    table.create()
+    return _start(current, lambda changed, batch_id: table.merge(changed, batch_id), checkpoint_dir, trigger, "update")
+
 
 def live_user_rollup(
     spark: SparkSession,
@@ -201,65 +175,17 @@ def live_user_rollup(
     trigger: dict = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-device sessions, first and last date, as a stateful streaming
-    aggregation.
-
-    Spark keeps each device's running rollup in the query's state store
-    (under ``checkpoint_dir``).  In update mode a micro-batch emits only the
-    devices it changed, with their new totals, and the sink writes those rows
-    into the batch's own ``batch_id`` partition of ``out_dir/rollup_changes``,
-    so the work per batch follows the batch, not the number of devices.  A
-    batch replayed after a restart recomputes the same rows from the same
-    state version and rewrites its partition.  Readers take each device's row
-    from its latest batch.
-    """
-    changes_path = f"{out_dir}/rollup_changes"
-    stream = stream_table(spark, sessions_path, "sessions", max_files_per_trigger)
-    rollup = (
-        prepare_sessions(stream)
-        .filter(F.col("udid").isNotNull())
-        .groupBy("udid")
-        .agg(
-            F.count(F.lit(1)).alias("sessions_n"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    )
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch_partition(changed, changes_path, batch_id)
-
-    return (
-        rollup.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start()
+    """Per-device sessions, first and last date, one stored row per device."""
+    sessions = prepare_sessions(stream_table(spark, sessions_path, "sessions", max_files_per_trigger))
+    rollup = sessions.filter(F.col("udid").isNotNull()).groupBy("udid").agg(
+        F.count(F.lit(1)).alias("sessions_n"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    return _keep_merged(rollup, KeyedTable(spark, f"{out_dir}/rollup", ROLLUP), checkpoint_dir, trigger)
 
 
 def read_live_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current rollup: each device's row from the latest batch that
-    changed it (one row per device and batch, reduced per device)."""
-    changes = read_if_exists(spark, f"{out_dir}/rollup_changes", ROLLUP_CHANGES)
-    if changes is None:
-        changes = spark.createDataFrame([], ROLLUP_CHANGES)
-    latest = changes.groupBy("udid").agg(
-        F.max_by(F.struct("sessions_n", "first_date", "last_date"), "batch_id").alias("_r")
-    )
-    return latest.select(
-        "udid",
-        "_r.sessions_n",
-        "_r.first_date",
-        "_r.last_date",
-        F.datediff("_r.last_date", "_r.first_date").alias("sessions_day"),
-    )
-
-
-# Conversion status ---------------------------------------------------------------
-
-SEEN_IDS = T.StructType([T.StructField("udid", T.StringType()), T.StructField("batch_id", T.LongType())])
-SOURCE_LEVELS = (("iaps", 2), ("spendevents", 1))
+    rows = KeyedTable(spark, f"{out_dir}/rollup", ROLLUP).read().drop("bucket")
+    return rows.withColumn("sessions_day", F.datediff("last_date", "first_date"))
 
 
 def live_segment_status(
@@ -271,49 +197,24 @@ def live_segment_status(
     checkpoint_dir: str,
     trigger: dict = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Each device's conversion status as purchases and currency events
-    arrive.
-
-    A status only ever rises (a currency event makes a device Potential, a
-    purchase Converted), so no running state is needed: each micro-batch of
-    either stream writes the distinct device ids it saw into its own
-    ``batch_id`` partition of ``out_dir/seen/<source>``.  The work per batch
-    follows the batch, a replayed batch rewrites its partition, and the two
-    queries never write the same files.  Readers give each device the
-    highest level among its sightings; the order in which the two streams
-    arrive does not matter."""
-
-    def handler(source: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            ids = batch.filter(F.col("udid").isNotNull()).select("udid").distinct()
-            write_batch_partition(ids, f"{out_dir}/seen/{source}", batch_id)
-
-        return handle
-
-    devices = distinct_users(prepare_users(users)).select("udid")
-    devices.write.mode("overwrite").parquet(f"{out_dir}/devices")
-    paths = {"iaps": iaps_path, "spendevents": spendevents_path}
-    queries = []
-    for source, _level in SOURCE_LEVELS:
-        stream = stream_table(spark, paths[source], source, max_files_per_trigger)
-        queries.append(_start(stream, handler(source), f"{checkpoint_dir}/{source}", trigger))
-    return queries
+) -> StreamingQuery:
+    """Each device's conversion status as purchases and currency events arrive.
+
+    A status only ever rises: a currency event makes a device Potential, a
+    purchase Converted.  One query reads both logs and keeps each device's
+    highest level, so their order of arrival doesn't matter."""
+    distinct_users(prepare_users(users)).select("udid").write.mode("overwrite").parquet(f"{out_dir}/devices")
+    seen = [
+        stream_table(spark, path, name, max_files_per_trigger).select("udid", F.lit(level).alias("level"))
+        for name, path, level in (("iaps", iaps_path, 2), ("spendevents", spendevents_path, 1))
+    ]
+    levels = seen[0].union(seen[1]).filter(F.col("udid").isNotNull()).groupBy("udid").agg(F.max("level").alias("level"))
+    return _keep_merged(levels, KeyedTable(spark, f"{out_dir}/levels", LEVELS), checkpoint_dir, trigger)
 
 
 def read_live_segment_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every device of the device table with its current status."""
-    devices = spark.read.parquet(f"{out_dir}/devices")
-    sightings = None
-    for source, level in SOURCE_LEVELS:
-        seen = read_if_exists(spark, f"{out_dir}/seen/{source}", SEEN_IDS)
-        if seen is None:
-            continue
-        seen = seen.select("udid", F.lit(level).alias("level"))
-        sightings = seen if sightings is None else sightings.unionByName(seen)
-    if sightings is None:
-        sightings = spark.createDataFrame([], LEVEL_STATE)
-    levels = sightings.groupBy("udid").agg(F.max("level").alias("level"))
-    return devices.join(levels, "udid", "left").select(
+    levels = KeyedTable(spark, f"{out_dir}/levels", LEVELS).read().drop("bucket")
+    return spark.read.parquet(f"{out_dir}/devices").join(levels, "udid", "left").select(
         "udid", status_from_levels(F.coalesce("level", F.lit(0))).alias("status")
     )

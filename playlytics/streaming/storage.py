@@ -1,105 +1,77 @@
-"""Idempotent table writes for micro-batches.
-
-Parquet folders have no transactions, so the live tables rely on two
-patterns that make a replayed micro-batch harmless:
-
-* batch partitions: a batch writes its rows into partitions keyed by its
-  ``batch_id`` with dynamic partition overwrite, so a replay rewrites the same
-  partitions instead of appending a second copy;
-* versioned tables: a keyed table is merged copy-on-write into a new version
-  folder, and a small log records which (source, batch) produced which
-  version.  A batch already in the log is skipped; readers see only versions
-  whose log row exists, so a half-written version is never read.
+"""Table writes of micro-batches that may be repeated.
+
+Spark replays a micro-batch when a query stops before it has recorded the
+batch as done.  Every write here leaves the same table however often a batch
+runs: it replaces whole partitions, and what they hold follows from the batch
+and from data that the batch doesn't change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
 
+def create_table(spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()) -> None:
+    """An empty table at ``path``; one that is there already stays as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table made by :func:`create_table`, with or without rows."""
+    return spark.read.schema(schema).parquet(path)
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, sort_by: list[str] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``; a replay rewrites them.
 
-    Rows are sorted by ``sort_by`` within each file, so a later filter on
-    those columns skips row groups by their min/max statistics."""
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``rows``; the partitions they belong to are replaced, all others stay."""
     (
-        out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None, **options) -> DataFrame | None:
-    """The Parquet table at ``path`` (with ``schema`` when given), or None
-    when the folder does not exist yet."""
-    reader = spark.read.options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class VersionedTable:
-    """A keyed table merged copy-on-write, one version per merged batch."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows into partitions of its own."""
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [*partition_by, "batch_id"])
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/log"
+class KeyedTable:
+    """A table with one row per ``udid``, in folders by a hash of the id.
 
-    def _log(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self._log_path, LOG_SCHEMA, recursiveFileLookup="true")
+    A merge rewrites the folders that it touches.  It first writes their new
+    rows to ``staged`` and notes the batch in ``staged_batch``; if the query
+    stops while folders are replaced, the replayed batch finishes from there.
+    """
 
-    def latest_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self.schema = f"{schema}, bucket int"
 
-    def has_batch(self, source: str, batch_id: int) -> bool:
-        log = self._log()
-        if log is None:
-            return False
-        return log.filter((F.col("source") == source) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
+    def create(self) -> None:
+        create_table(self.spark, f"{self.path}/rows", self.schema, ("bucket",))
+        create_table(self.spark, f"{self.path}/staged_batch", "batch_id long")
 
     def read(self) -> DataFrame:
-        """The latest committed version, or an empty table."""
-        v = self.latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/v={v}")
-
-    def upsert(self, rows: DataFrame, keys: list[str], source: str, batch_id: int) -> int:
-        """Next version = current rows whose keys are not in ``rows``, plus
-        ``rows``: an upsert by key."""
-        kept = self.read().join(rows.select(*keys), list(keys), "left_anti")
-        return self.commit(kept.unionByName(rows.select(*self.schema.fieldNames())), source, batch_id)
-
-    def commit(self, table: DataFrame, source: str, batch_id: int) -> int:
-        """Write ``table`` as the next version, then record it in the log."""
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
-        table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
-        entry = self.spark.createDataFrame([(source, batch_id, version)], LOG_SCHEMA)
-        entry.write.mode("overwrite").parquet(f"{self._log_path}/{source}-{batch_id}")
-        return version
+        return read_table(self.spark, f"{self.path}/rows", self.schema)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert ``rows``, or put them in place of those with the same id."""
+        new = rows.withColumn("bucket", F.pmod(F.xxhash64("udid"), F.lit(self.buckets)).cast("int")).persist()
+        try:
+            # At most as many values as there are folders.  This reads all of ``rows``, as a
+            # stateful query must do in every batch, replayed ones included.
+            touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            noted = read_table(self.spark, f"{self.path}/staged_batch", "batch_id long")
+            if noted.where(F.col("batch_id") == batch_id).isEmpty():
+                others = self.read().where(F.col("bucket").isin(touched)).join(new.select("udid"), "udid", "left_anti")
+                others.unionByName(new).write.mode("overwrite").parquet(f"{self.path}/staged")
+                note = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+                note.write.mode("overwrite").parquet(f"{self.path}/staged_batch")
+        finally:
+            new.unpersist()
+        merged = read_table(self.spark, f"{self.path}/staged", self.schema)
+        replace_partitions(merged.repartition("bucket"), f"{self.path}/rows", ["bucket"])

@@ -39,9 +39,8 @@ def _drop_last_commit(checkpoint):
         os.remove(crc)
 
 
-def _run(queries):
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+def _run(query):
+    query.awaitTermination()
 
 
 LIVE = {
@@ -67,6 +66,7 @@ def test_live_table_survives_restart_and_replay(spark, odd_dir, tmp_path, name):
     _drop_last_commit(ckpt)
     _run(start(spark, src, out, ckpt, max_files_per_trigger=1))
 
+    # One stored row per key, however many batches there were.
     assert_same_rows(read(spark, out), odd_dir, sql)
 
 
@@ -99,7 +99,7 @@ def test_segment_status_is_order_free(spark, odd_dir, tmp_path):
     add_spend()
     _run(streaming.live_segment_status(spark, t.users, iaps_src, spend_src, out, ckpt, max_files_per_trigger=1))
     add_iaps()
-    _drop_last_commit(os.path.join(ckpt, "spendevents"))
+    _drop_last_commit(ckpt)
     _run(streaming.live_segment_status(spark, t.users, iaps_src, spend_src, out, ckpt, max_files_per_trigger=1))
 
     assert_same_rows(live_tables.read_live_segment_status(spark, out), odd_dir, segments.SEGMENT_STATUS_SQL)
