@@ -1,4 +1,4 @@
-"""Usage analytics for mobile-game telemetry, built on Spark DataFrames.
+"""Usage analytics for the telemetry of a story-driven game, built on Spark DataFrames.
 
 The library turns four raw telemetry logs (devices, play sessions, real-money
 purchases and virtual-currency movements) into typed tables, conversion

@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m playlytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--input", help="delivery folder with the four raw tables")
+    parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv"], help="format of the raw tables")
     parser.add_argument("--output", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -50,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and --input")
 
     spark = build_session(f"playlytics-{args.job}", args.master, args.shuffle_partitions)
+    spark.conf.set(jobs.INPUT_FORMAT, args.input_format)
     result = available[args.job](spark, args.input)
     if args.output:
         writer = result.write.mode("errorifexists")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
@@ -25,8 +25,12 @@ from playlytics.workspace import run_folder
 _log = logging.getLogger("playlytics")
 
 
+#: Session setting that names the format of the delivery: parquet (the default) or csv.
+INPUT_FORMAT = "spark.playlytics.inputFormat"
+
+
 def _tables(spark: SparkSession, root: str):
-    return read_game_tables(spark, root)
+    return read_game_tables(spark, root, spark.conf.get(INPUT_FORMAT, "parquet"))
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
@@ -45,10 +49,10 @@ def _segmented(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_users(t.users, t.iaps, t.spendevents)
 
 
-def _segment_events(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    seg = segments.segment_users(t.users, t.iaps, t.spendevents)
-    return content.segment_spend_events(prepare.prepare_spend_events(t.spendevents), seg)
+def _spend_and_segments(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The typed currency log, and each device's status as a written table."""
+    statuses = _write_parquet(spark, _segmented(spark, root).select("udid", "status"), job, "statuses")
+    return prepare.prepare_spend_events(_tables(spark, root).spendevents), statuses
 
 
 # Typed tables ---------------------------------------------------------------
@@ -59,8 +63,20 @@ def prepare_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Typed session log, written and read back."""
-    return _write_parquet(spark, prepare.prepare_sessions(_tables(spark, root).sessions), "prepare_sessions", "sessions")
+    """Typed session log, written and read back.
+
+    The numbers of rows whose time or date can't be parsed are counted during
+    the write, logged, and stored beside the table as ``unparsable``."""
+    folder = run_folder(spark, "prepare_sessions")
+    counts = Observation()
+    typed = prepare.prepare_sessions(_tables(spark, root).sessions)
+    typed.observe(
+        counts, F.count_if(F.col("ts").isNull()).alias("bad_ts"), F.count_if(F.col("date").isNull()).alias("bad_date")
+    ).write.parquet(f"{folder}/sessions")
+    bad = (counts.get["bad_ts"], counts.get["bad_date"])
+    spark.createDataFrame([bad], "bad_ts long, bad_date long").write.parquet(f"{folder}/unparsable")
+    _log.info("prepare_sessions: %d unparsable ts, %d unparsable date (in %s/unparsable)", *bad, folder)
+    return spark.read.parquet(f"{folder}/sessions")
 
 
 def prepare_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +114,12 @@ def validate_game_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
     """Column inventory of the raw tables: type, row count and distinct values per column."""
-    return quality.profile_schema(_tables(spark, root).as_dict())
+    return quality.profile_schema(_tables(spark, root).as_read())
 
 
 def profile_missing(spark: SparkSession, root: str) -> DataFrame:
     """Missing cells per raw column, true nulls counted apart from blank and NA text."""
-    return quality.profile_missing(_tables(spark, root).as_dict())
+    return quality.profile_missing(_tables(spark, root).as_read())
 
 
 def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +226,9 @@ def dau_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Every usable session with its month and its device's first-session month."""
-    return retention.assign_cohorts(_typed_sessions(spark, root))
+    sessions = _typed_sessions(spark, root)
+    cohorts = _write_parquet(spark, retention.device_cohorts(sessions), "assign_cohorts", "cohorts")
+    return retention.assign_cohorts(sessions, cohorts)
 
 
 def cohort_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +243,9 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Retention with cohort periods as rows and one column per cohort."""
-    return retention.retention_matrix(retention.cohort_retention(_typed_sessions(spark, root)))
+    # The pivot reads its input twice, first for the names of the columns.
+    long = retention.cohort_retention(_typed_sessions(spark, root))
+    return retention.retention_matrix(_write_parquet(spark, long, "retention_matrix", "long"))
 
 
 def cohort_retention_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +318,9 @@ def approx_payers_by_country(spark: SparkSession, root: str) -> DataFrame:
 def install_cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative revenue per installed device by days since install, per install week."""
     t = _tables(spark, root)
-    return monetization.install_cohort_ltv(prepare.prepare_purchases(t.iaps), t.users)
+    return monetization.install_cohort_ltv(
+        prepare.prepare_purchases(t.iaps), t.users, prepare.prepare_sessions(t.sessions)
+    )
 
 
 def purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -368,12 +390,14 @@ def activation_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of session count and currency total per segment feature table."""
-    return distributions.feature_summary(_features(spark, root))
+    feats = _write_parquet(spark, distributions.segment_features(_features(spark, root)), "feature_summary", "features")
+    return distributions.feature_summary(feats)
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics with 1.5 IQR whiskers and outlier counts per segment."""
-    return distributions.box_stats(_features(spark, root))
+    feats = _write_parquet(spark, distributions.segment_features(_features(spark, root)), "box_stats", "features")
+    return distributions.box_stats(feats)
 
 
 def approx_feature_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -395,17 +419,17 @@ def segment_engagement_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_spend_events(spark: SparkSession, root: str) -> DataFrame:
     """Currency events of Potential and Converted devices, labelled by status."""
-    return _segment_events(spark, root)
+    return content.segment_spend_events(*_spend_and_segments(spark, root, "segment_spend_events"))
 
 
 def spend_events_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Currency events per date for each segment."""
-    return content.spend_events_by_date(_segment_events(spark, root))
+    return content.spend_events_by_date(*_spend_and_segments(spark, root, "spend_events_by_date"))
 
 
 def spend_content_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share of each segment's currency events by story, chapter, spend type and story-chapter."""
-    return content.spend_content_shares(_segment_events(spark, root))
+    return content.spend_content_shares(*_spend_and_segments(spark, root, "spend_content_shares"))
 
 
 def chapter_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -466,11 +490,9 @@ def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
     """Conversion status kept current by the purchase and currency streams."""
     out, ckpt = _live_folders(spark, "stream_segment_status")
     users = _tables(spark, root).users
-    queries = streaming.live_segment_status(
+    streaming.live_segment_status(
         spark, users, table_path(root, "iaps"), table_path(root, "spendevents"), out, ckpt
-    )
-    for q in queries:
-        q.awaitTermination()
+    ).awaitTermination()
     return live_tables.read_live_segment_status(spark, out)
 
 
@@ -498,6 +520,20 @@ def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def conversion_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each device without a purchase is to buy on its own, to keep sales for the others.
+
+    Fits the model of :func:`conversion_propensity`, saves it under the run
+    folder and scores every device that has not paid, held out or not."""
+    t = _tables(spark, root)
+    folder = run_folder(spark, "conversion_scores")
+    models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents, undated=True).write.parquet(f"{folder}/first_week")
+    table = spark.read.parquet(f"{folder}/first_week")
+    model = models.fit_propensity(table)
+    model.write().overwrite().save(f"{folder}/model")
+    return models.score_non_payers(model, table, t.iaps)
+
+
 def player_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Behavioural clusters of Potential and Converted devices (k-means over
     standardized log features); saves the model and returns the assignment."""
@@ -541,7 +577,7 @@ def export_segment_spend_events(spark: SparkSession, root: str) -> DataFrame:
     (``status=Potential/``, ``status=Converted/``) in one pass, and return
     them read back."""
     folder = run_folder(spark, "export_segment_spend_events")
-    events = _segment_events(spark, root)
+    events = content.segment_spend_events(*_spend_and_segments(spark, root, "export_segment_spend_events"))
     write_csv(events, f"{folder}/spend_events", partition_by=["status"])
     back = read_csv(spark, f"{folder}/spend_events", events.schema)
     return back.select(*content.SEGMENT_EVENT_COLUMNS)
@@ -567,41 +603,58 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
         written.append((name, path))
         return spark.read.parquet(path)
 
-    save("typed_users", prepare.prepare_users(t.users))
+    devices = save("typed_users", prepare.prepare_users(t.users))
     sessions = save("typed_sessions", prepare.prepare_sessions(t.sessions))
     iaps = save("typed_purchases", prepare.prepare_purchases(t.iaps))
     spend = save("typed_spend_events", prepare.prepare_spend_events(t.spendevents))
     save("quarantine", prepare.quarantine_rows({"sessions": t.sessions, "iaps": t.iaps, "spendevents": t.spendevents}))
     save("validation", quality.validate_game_tables(t.as_dict()))
-    feats = save("user_features", features.user_features(t.users, t.sessions, t.iaps, t.spendevents))
+    feats = save("user_features", features.typed_user_features(devices, sessions, iaps, spend))
     segmented = save("segment_users", feats.select(*features.DEVICE_COLUMNS))
     save("potential_user_features", features.potential_user_features(feats))
-    save("converted_user_features", features.converted_user_features(feats))
-    seg_events = save("segment_spend_events", content.segment_spend_events(spend, segmented))
+    converted = save("converted_user_features", features.converted_user_features(feats))
+    save("segment_spend_events", content.segment_spend_events(spend, segmented))
 
     save("conversion_rate", segments.conversion_rate(segmented))
+    save("conversion_by_device_family", segments.conversion_by_device_family(segmented))
+    save("installs_by_date", segments.installs_by_date(segmented))
+    save("segment_attribute_shares", segments.segment_attribute_shares(segmented))
     save("daily_active_users", engagement.daily_active_users(sessions))
     save("weekly_active_users", engagement.weekly_active_users(sessions))
     save("monthly_active_users", engagement.monthly_active_users(sessions))
     save("stickiness", engagement.stickiness(sessions))
     save("trailing_active_users", engagement.trailing_active_users(sessions))
-    save("cohort_retention", retention.cohort_retention(sessions))
+    save("session_hour_profile", engagement.session_hour_profile(sessions))
+    save("dau_by_country", engagement.dau_by_country(sessions, t.users))
+    save("cohort_counts", retention.cohort_counts(sessions))
+    save("retention_matrix", retention.retention_matrix(save("cohort_retention", retention.cohort_retention(sessions))))
+    save("cohort_retention_by_status", retention.cohort_retention_by_status(sessions, segmented))
     save("cohort_revenue", retention.cohort_revenue(sessions, iaps))
     save("day_n_retention", retention.day_n_retention(sessions, t.users))
     save("session_gaps", retention.session_gaps(sessions, segmented))
-    save("install_cohort_ltv", monetization.install_cohort_ltv(iaps, t.users))
+    save("install_cohort_ltv", monetization.install_cohort_ltv(iaps, t.users, sessions))
     save("purchase_intervals", monetization.purchase_intervals(iaps))
     save("paying_user_rate", monetization.paying_user_rate(iaps, sessions))
     save("daily_revenue", monetization.daily_revenue(iaps))
-    save("arppu", monetization.arppu(t.iaps))
-    save("arpu", monetization.arpu(t.iaps, t.sessions))
-    save("revenue_by_product_family", monetization.revenue_by_product_family(t.iaps))
-    save("revenue_by_country", monetization.revenue_by_country(t.iaps, t.users))
+    save("arppu", monetization.arppu(iaps))
+    save("arpu", monetization.arpu(iaps, sessions))
+    save("revenue_by_product_family", monetization.revenue_by_product_family(iaps))
+    save("revenue_by_country", monetization.revenue_by_country(iaps, t.users))
+    save("first_purchase_product", monetization.first_purchase_product(iaps))
+    save("purchases_by_weekday", monetization.purchases_by_weekday(iaps))
+    save("purchases_by_hour", monetization.purchases_by_hour(iaps))
+    save("top_k_outliers", monetization.top_k_outliers(iaps))
+    save("days_to_first_purchase", features.days_to_first_purchase(converted))
+    save("spent_before_pay", features.spent_before_pay(converted))
+    save("activation_lag", features.activation_lag(feats))
     save("feature_summary", distributions.feature_summary(feats))
     save("box_stats", distributions.box_stats(feats))
     save("sessions_histogram", distributions.sessions_histogram(feats))
-    save("spend_content_shares", content.spend_content_shares(seg_events))
-    save("spend_events_by_date", content.spend_events_by_date(seg_events))
+    save("segment_engagement_shares", distributions.segment_engagement_shares(feats))
+    save("spend_content_shares", content.spend_content_shares(spend, segmented))
+    save("spend_events_by_date", content.spend_events_by_date(spend, segmented))
+    save("chapter_funnel", content.chapter_funnel(t.spendevents))
+    save("gem_balance", content.gem_balance(spend))
     save("chapter_dropoff_by_status", content.chapter_dropoff_by_status(t.spendevents, segmented))
 
     parts = [

@@ -1,6 +1,6 @@
 """Reusable relational operators built from Spark's built-in expressions."""
 
-from playlytics.operators.shares import frequency, shares_within, dimension_shares
+from playlytics.operators.shares import shares_within, dimension_shares
 from playlytics.operators.quantiles import (
     exact_quartiles,
     numeric_summary,
@@ -13,7 +13,6 @@ from playlytics.operators.reshape import long_by_dimension, pivot_wide
 from playlytics.operators.scalars import attach_scalars
 
 __all__ = [
-    "frequency",
     "shares_within",
     "dimension_shares",
     "exact_quartiles",

@@ -35,8 +35,8 @@ def daily_active_users(typed_sessions: DataFrame) -> DataFrame:
 
 def monthly_active_users(typed_sessions: DataFrame) -> DataFrame:
     """MAU: distinct devices with a session in each ``yyyy-MM`` month."""
-    s = active_sessions(typed_sessions).select("udid", year_month("date").alias("month"))
-    return s.groupBy("month").agg(F.count_distinct("udid").alias("mau"))
+    s = active_sessions(typed_sessions).groupBy(F.trunc("date", "MM").alias("month")).agg(F.count_distinct("udid").alias("mau"))
+    return s.withColumn("month", year_month("month"))
 
 
 def weekly_active_users(typed_sessions: DataFrame) -> DataFrame:
@@ -46,10 +46,11 @@ def weekly_active_users(typed_sessions: DataFrame) -> DataFrame:
 
 
 def stickiness(typed_sessions: DataFrame) -> DataFrame:
-    """Each day's DAU over the MAU of its own calendar month."""
-    dau = daily_active_users(typed_sessions).withColumn("month", year_month("date"))
-    mau = monthly_active_users(typed_sessions)
-    return dau.join(mau, "month", "left").select(
+    """Each day's DAU over the MAU of its own calendar month.  Both come from
+    the distinct (device, date) pairs, so the log is read once."""
+    pairs = active_sessions(typed_sessions).distinct()
+    dau = daily_active_users(pairs).withColumn("month", year_month("date"))
+    return dau.join(monthly_active_users(pairs), "month", "left").select(
         "date", "month", "dau", "mau", (F.col("dau") / F.col("mau")).alias("stickiness")
     )
 

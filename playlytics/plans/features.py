@@ -91,10 +91,17 @@ def user_features(users: DataFrame, sessions: DataFrame, iaps: DataFrame, spende
     signed whole days; ``pay_day`` is negative when the first purchase
     precedes the first session.
     """
-    devices = distinct_users(prepare_users(users))
-    s = session_rollup(prepare_sessions(sessions)).drop("sessions_day")
-    e = spend_rollup(prepare_spend_events_dates(spendevents))
-    p = purchase_rollup(prepare_purchase_dates(iaps))
+    return typed_user_features(
+        prepare_users(users), prepare_sessions(sessions), prepare_purchase_dates(iaps), prepare_spend_events_dates(spendevents)
+    )
+
+
+def typed_user_features(users: DataFrame, sessions: DataFrame, iaps: DataFrame, spendevents: DataFrame) -> DataFrame:
+    """:func:`user_features` from tables that are typed already."""
+    devices = distinct_users(users)
+    s = session_rollup(sessions).drop("sessions_day")
+    e = spend_rollup(spendevents)
+    p = purchase_rollup(iaps)
     joined = devices.join(s, "udid", "left").join(e, "udid", "left").join(p, "udid", "left")
     level = F.when(F.col("iaps_count").isNotNull(), F.lit(2)).when(F.col("spend_count").isNotNull(), F.lit(1))
     return joined.withColumns(

@@ -47,13 +47,16 @@ def is_held_out(udid_col="udid", every: int = HOLDOUT_EVERY):
     return F.pmod(F.xxhash64(udid_col), F.lit(every)) == 0
 
 
-def first_week_features(users: DataFrame, sessions: DataFrame, iaps: DataFrame, spendevents: DataFrame) -> DataFrame:
+def first_week_features(
+    users: DataFrame, sessions: DataFrame, iaps: DataFrame, spendevents: DataFrame, undated: bool = False
+) -> DataFrame:
     """One row per device with a parsable install date and no purchase in its
     first week: first-week activity features, device attributes, ``label``
-    (a purchase dated after the first week) and ``held_out``."""
+    (a purchase dated after the first week) and ``held_out``.  With ``undated``,
+    devices without an install date are there too, without any activity."""
     devices = (
         distinct_users(prepare_users(users))
-        .filter(F.col("install_date").isNotNull())
+        .filter(F.col("udid").isNotNull() & (F.col("install_date").isNotNull() | F.lit(undated)))
         .select(
             "udid",
             "install_date",
@@ -178,6 +181,12 @@ def score_held_out(model, table: DataFrame) -> DataFrame:
     return scored.select("udid", "label", vector_to_array("probability")[1].alias("score"))
 
 
+def score_non_payers(model, table: DataFrame, iaps: DataFrame) -> DataFrame:
+    """Purchase probability of every device of ``table`` without a purchase."""
+    rest = table.join(iaps.select("udid").distinct(), "udid", "left_anti")
+    return model.transform(rest).select("udid", vector_to_array("probability")[1].alias("score"))
+
+
 def area_under_roc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``score`` against ``label``."""
     evaluator = BinaryClassificationEvaluator(
@@ -226,10 +235,3 @@ def assign_clusters(model, inputs: DataFrame) -> DataFrame:
     """Each device's cluster with the features it was placed by."""
     return model.transform(inputs).select("udid", "status", F.col("cluster").cast("int").alias("cluster"),
                                           *CLUSTER_FEATURES)
-
-
-def cluster_profiles(assigned: DataFrame) -> DataFrame:
-    """Per cluster and status: devices and mean of each (log) feature."""
-    return assigned.groupBy("cluster", "status").agg(
-        F.count(F.lit(1)).alias("devices"), *[F.avg(c).alias(f"mean_{c}") for c in CLUSTER_FEATURES]
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlytics.functions import first_parts, week_start, year_month
 from playlytics.operators import first_k_positions
 from playlytics.operators.scalars import attach_scalars
-from playlytics.plans.engagement import APPROX_RSD, monthly_active_users
+from playlytics.plans.engagement import APPROX_RSD, active_sessions, monthly_active_users
 from playlytics.plans.prepare import distinct_users, prepare_users
 from playlytics.plans.reference_sql import ACTIVE_SESSIONS, PREPARED_USERS, date_sql, ts_sql
 
@@ -29,16 +29,13 @@ def paying_user_rate(typed_iaps: DataFrame, typed_sessions: DataFrame) -> DataFr
     """PUR per month: distinct payers over that month's MAU.  A payer needs
     no session in the month; a month without sessions has a null rate."""
     payers = (
-        typed_iaps.filter(F.col("date").isNotNull() & F.col("udid").isNotNull())
-        .groupBy(year_month("date").alias("month"))
+        typed_iaps.filter(F.col("date").isNotNull())
+        .groupBy(F.trunc("date", "MM").alias("month"))
         .agg(F.count_distinct("udid").alias("payers"))
+        .withColumn("month", year_month("month"))
     )
-    # Months with purchases whose every buyer id is null still get a row.
-    months = typed_iaps.filter(F.col("date").isNotNull()).select(year_month("date").alias("month")).distinct()
-    mau = monthly_active_users(typed_sessions)
     return (
-        months.join(payers, "month", "left")
-        .join(mau, "month", "full")
+        payers.join(monthly_active_users(typed_sessions), "month", "full")
         .select(
             "month",
             F.coalesce("payers", F.lit(0)).alias("payers"),
@@ -104,10 +101,12 @@ def revenue_by_country(iaps: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def approx_payers_by_country(iaps: DataFrame, users: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated payers (HyperLogLog++) and exact revenue per country."""
-    return _purchases_with_country(iaps, users).groupBy("country").agg(
+    """Estimated payers (HyperLogLog++) and exact revenue per country, from
+    one sketch per country over the purchase rows."""
+    countries = distinct_users(prepare_users(users)).select("udid", "country")
+    return iaps.select("udid", "rev").join(countries, "udid").groupBy("country").agg(
         F.approx_count_distinct("udid", rsd).cast("double").alias("payers_estimate"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("rev").alias("revenue"),
     )
 
 
@@ -144,7 +143,7 @@ def top_k_outliers(iaps: DataFrame, above: int = OUTLIER_REVENUE, k: int = 6) ->
     return first_k_positions(big, "rev", k).select(F.col("position").cast("int"), "rev")
 
 
-def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = LTV_HORIZON_DAYS) -> DataFrame:
+def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, typed_sessions: DataFrame, horizon: int = LTV_HORIZON_DAYS) -> DataFrame:
     """Cumulative revenue per installed device by days since install, per
     Monday-to-Sunday install week, for days 0 to ``horizon``.
 
@@ -153,7 +152,8 @@ def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = L
     0.  Purchases after ``horizon`` days lie outside the curve.  Every
     install week gets a row for every day, with zero revenue on days without
     purchases.  ``complete`` is true when every device of the week had been
-    installed at least ``day`` days before the last purchase date in the log.
+    installed at least ``day`` days before the last session date in the log;
+    purchases are too rare to tell where the log ends.
 
     Purchases are summed per (week, day) before anything else, so the
     running sum is a window over at most ``horizon + 1`` rows per week.
@@ -180,8 +180,7 @@ def install_cohort_ltv(typed_iaps: DataFrame, users: DataFrame, horizon: int = L
         .agg(F.count(F.lit(1)).alias("installs"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
     )
-    # The last purchase date in the log.
-    last_seen = bought.agg(F.max("date").alias("_last"))
+    last_seen = active_sessions(typed_sessions).agg(F.max("date").alias("_last"))
     running = Window.partitionBy("install_week").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     curve = grid.join(daily, ["install_week", "day"], "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0)).cast("bigint")
@@ -275,7 +274,7 @@ SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS purchases FROM t WHERE ts
 TOP_K_OUTLIERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY rev) AS INTEGER) AS position, rev
 FROM iaps WHERE rev > 3000 ORDER BY rev LIMIT 6"""
 
-INSTALL_COHORT_LTV_SQL = f"""WITH {PREPARED_USERS},
+INSTALL_COHORT_LTV_SQL = f"""WITH {PREPARED_USERS}, {ACTIVE_SESSIONS},
 inst AS (SELECT DISTINCT udid, install_date FROM pu WHERE install_date IS NOT NULL),
 b AS (SELECT udid, {date_sql('date')} AS date, rev FROM iaps WHERE {date_sql('date')} IS NOT NULL),
 sizes AS (SELECT CAST(date_trunc('week', install_date) AS DATE) AS install_week, count(*) AS installs FROM inst GROUP BY 1),
@@ -285,7 +284,7 @@ daily AS (SELECT CAST(date_trunc('week', inst.install_date) AS DATE) AS install_
           FROM b JOIN inst USING (udid) GROUP BY 1, 2),
 c AS (SELECT g.install_week, g.day, g.installs, CAST(coalesce(d.revenue, 0) AS BIGINT) AS revenue
       FROM grid g LEFT JOIN daily d ON d.install_week = g.install_week AND d.day = g.day),
-last AS (SELECT max(date) AS last_date FROM b)
+last AS (SELECT max(date) AS last_date FROM act)
 SELECT install_week, day, installs, revenue,
        CAST(sum(revenue) OVER (PARTITION BY install_week ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_revenue,
        sum(revenue) OVER (PARTITION BY install_week ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / installs AS ltv,

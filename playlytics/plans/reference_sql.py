@@ -34,11 +34,6 @@ def ts_sql(x: str) -> str:
     )
 
 
-def ym_sql(d: str) -> str:
-    """``yyyy-MM`` label of a DATE."""
-    return f"strftime({d}, '%Y-%m')"
-
-
 PREPARED_USERS = f"""
 pu AS (
   SELECT udid, {date_sql('install_date')} AS install_date, coalesce(lang, 'NA') AS lang,

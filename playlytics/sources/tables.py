@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.sources.csv import CSV_OPTIONS
 from playlytics.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, MissingColumnsError
 
 
@@ -41,6 +42,10 @@ class GameTables:
     def spendevents(self) -> DataFrame:
         return self._read("spendevents")
 
+    def as_read(self) -> dict[str, DataFrame]:
+        """The tables with the columns and types that the delivery has."""
+        return {name: read_raw(self._spark, table_path(self._root, name, self._fmt), self._fmt) for name in RAW_SCHEMAS}
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {
             "users": self.users,
@@ -77,17 +82,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table (Parquet, or headed CSV) and conform it to its schema."""
+def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One raw table as it is.  CSV columns are text: an empty field is null,
+    and blank text must be quoted."""
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        # Text stays text: no inference, no NA-to-null mapping, so blank and
-        # the literal NA remain distinguishable for profiling.
-        raw = spark.read.options(header=True, escape='"', inferSchema=False).csv(path)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, name)
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return spark.read.options(**CSV_OPTIONS).csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table (Parquet, or headed CSV) and conform it to its schema.
+    CSV exports write a missing device id as ``NA``, which becomes null."""
+    table = conform(read_raw(spark, path, fmt), name)
+    return table.withColumn("udid", F.nullif("udid", F.lit("NA"))) if fmt == "csv" else table
 
 
 def read_game_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> GameTables:

@@ -69,7 +69,9 @@ def test_install_cohort_ltv_accumulates_revenue_per_install(spark):
         IAPS,
     )
     typed = prepare.prepare_purchases(iaps)
-    curve = monetization.install_cohort_ltv(typed, _users(spark)).collect()
+    # The log ends on 3/20; the purchase of 5/1 is a stray one.
+    sessions = prepare.prepare_sessions(spark.createDataFrame([("A", "3/20/16 10:00", "3/20/16", 1, None)], SESSIONS))
+    curve = monetization.install_cohort_ltv(typed, _users(spark), sessions).collect()
     # A, B and C were installed in the week starting Monday 2016-02-29.
     week = [r for r in curve if r.install_week == dt.date(2016, 2, 29)]
     assert len(curve) == len(week) == 31
@@ -79,8 +81,8 @@ def test_install_cohort_ltv_accumulates_revenue_per_install(spark):
     assert (by_day[3].revenue, by_day[3].cumulative_revenue) == (600, 750)
     assert by_day[30].cumulative_revenue == 750
     assert abs(by_day[30].ltv - 250.0) < 1e-9
-    # The log's last purchase is 5/1, so every day of this week is complete.
-    assert all(r.complete for r in week)
+    # Devices installed on Sunday 3/6 have been there for 14 days.
+    assert all(r.complete == (r.day <= 14) for r in week)
 
 
 def test_purchase_intervals_use_distinct_purchase_days(spark):
