@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
-from playlytics.plans import models, retention, segments
+from playlytics.plans import models, retention, segments, timing
 from playlytics import streaming
 from playlytics.sources import read_csv, read_game_tables, write_csv
 from playlytics.sources.tables import table_path
@@ -29,6 +30,13 @@ _log = logging.getLogger("playlytics")
 INPUT_FORMAT = "spark.playlytics.inputFormat"
 
 
+#: Columns of a whole delivery in one table.
+DELIVERY_COLUMNS = [
+    "table_name", "udid", "ts", "date", "lang", "country", "hw_ver", "os_ver", "session_num", "prod_name", "prod_type", "rev",
+    "story", "chapter", "spendtype", "amount",
+]
+
+
 def _tables(spark: SparkSession, root: str):
     return read_game_tables(spark, root, spark.conf.get(INPUT_FORMAT, "parquet"))
 
@@ -79,6 +87,21 @@ def prepare_sessions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sessions")
 
 
+def load_csv_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The four tables of a folder of headed CSV files, each written as a typed
+    table, and all their rows together; ``table_name`` tells them apart."""
+    folder = run_folder(spark, "load_csv_delivery")
+    loaded = []
+    for name, table in read_game_tables(spark, root, "csv").as_dict().items():
+        prepare.typed_times(table).write.parquet(f"{folder}/{name}")
+        loaded.append(spark.read.parquet(f"{folder}/{name}").withColumn("table_name", F.lit(name)))
+    users, *events = loaded
+    rows = users.withColumnRenamed("install_date", "date")
+    for table in events:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return rows.select(*DELIVERY_COLUMNS)
+
+
 def prepare_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchase log, written and read back."""
     return _write_parquet(spark, prepare.prepare_purchases(_tables(spark, root).iaps), "prepare_purchases", "iaps")
@@ -449,6 +472,46 @@ def gem_balance(spark: SparkSession, root: str) -> DataFrame:
     return content.gem_balance(_tables(spark, root).spendevents)
 
 
+# Timing of sales and campaigns ------------------------------------------------------
+
+def conversion_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of devices that have bought by each day after install."""
+    t = _tables(spark, root)
+    return timing.conversion_curve(t.users, prepare.prepare_sessions(t.sessions), prepare.prepare_purchases(t.iaps))
+
+
+def first_purchase_chapter(spark: SparkSession, root: str) -> DataFrame:
+    """Story and chapter that devices had reached when they first bought."""
+    t = _tables(spark, root)
+    return timing.first_purchase_chapter(prepare.prepare_purchases(t.iaps), t.spendevents)
+
+
+def payer_revenue_tenths(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each tenth of the payers, biggest spenders first."""
+    return timing.payer_revenue_tenths(_tables(spark, root).iaps)
+
+
+def reactivated_users(spark: SparkSession, root: str) -> DataFrame:
+    """Devices back after 14 or more days away, per week and status."""
+    return timing.reactivated_users(prepare.prepare_sessions(_tables(spark, root).sessions), _segmented(spark, root))
+
+
+def first_week_engagement_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Play in the first week after install, per eventual conversion status."""
+    t = _tables(spark, root)
+    return timing.first_week_engagement_by_status(prepare.prepare_sessions(t.sessions), t.spendevents, _segmented(spark, root))
+
+
+def device_attribute_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all devices by raw language, country, hardware and OS version."""
+    return segments.device_attribute_shares(_tables(spark, root).users)
+
+
+def spend_count_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of the currency events per device, per segment."""
+    return distributions.spend_count_summary(_features(spark, root))
+
+
 # Live tables ----------------------------------------------------------------------
 # Each run streams the delivery's log to the end (available-now trigger) into
 # a fresh run folder and returns the maintained table.
@@ -498,19 +561,23 @@ def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
 
 # Models -------------------------------------------------------------------------
 
+def _propensity_model(spark: SparkSession, root: str, job: str) -> tuple[str, DataFrame, PipelineModel]:
+    """The run folder, the first-week features written there, and the model fitted on them, saved and read back."""
+    t = _tables(spark, root)
+    folder = run_folder(spark, job)
+    models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents).write.parquet(f"{folder}/first_week")
+    table = spark.read.parquet(f"{folder}/first_week")
+    models.fit_propensity(table).write().save(f"{folder}/model")
+    return folder, table, PipelineModel.load(f"{folder}/model")
+
+
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Purchase propensity of not-yet-paying devices from their first week.
 
     Trains on the devices that are not held out, saves the fitted pipeline
     and the held-out area under the ROC curve under the run folder, and
     returns the held-out devices with label and score."""
-    t = _tables(spark, root)
-    folder = run_folder(spark, "conversion_propensity")
-    table = models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents)
-    table.write.parquet(f"{folder}/first_week")
-    table = spark.read.parquet(f"{folder}/first_week")
-    model = models.fit_propensity(table)
-    model.write().overwrite().save(f"{folder}/model")
+    folder, table, model = _propensity_model(spark, root, "conversion_propensity")
     scored = models.score_held_out(model, table)
     scored.write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
@@ -520,18 +587,14 @@ def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-def conversion_scores(spark: SparkSession, root: str) -> DataFrame:
+def score_nonpaying_devices(spark: SparkSession, root: str) -> DataFrame:
     """How likely each device without a purchase is to buy on its own, to keep sales for the others.
 
-    Fits the model of :func:`conversion_propensity`, saves it under the run
-    folder and scores every device that has not paid, held out or not."""
+    Scores with the model of :func:`conversion_propensity`, held-out devices or
+    not.  A device without an install date has no first week, and a null score."""
     t = _tables(spark, root)
-    folder = run_folder(spark, "conversion_scores")
-    models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents, undated=True).write.parquet(f"{folder}/first_week")
-    table = spark.read.parquet(f"{folder}/first_week")
-    model = models.fit_propensity(table)
-    model.write().overwrite().save(f"{folder}/model")
-    return models.score_non_payers(model, table, t.iaps)
+    _, table, model = _propensity_model(spark, root, "score_nonpaying_devices")
+    return models.score_non_payers(model, table, t.users, t.iaps)
 
 
 def player_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -619,6 +682,7 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("conversion_by_device_family", segments.conversion_by_device_family(segmented))
     save("installs_by_date", segments.installs_by_date(segmented))
     save("segment_attribute_shares", segments.segment_attribute_shares(segmented))
+    save("device_attribute_shares", segments.device_attribute_shares(t.users))
     save("daily_active_users", engagement.daily_active_users(sessions))
     save("weekly_active_users", engagement.weekly_active_users(sessions))
     save("monthly_active_users", engagement.monthly_active_users(sessions))
@@ -648,6 +712,7 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("spent_before_pay", features.spent_before_pay(converted))
     save("activation_lag", features.activation_lag(feats))
     save("feature_summary", distributions.feature_summary(feats))
+    save("spend_count_summary", distributions.spend_count_summary(feats))
     save("box_stats", distributions.box_stats(feats))
     save("sessions_histogram", distributions.sessions_histogram(feats))
     save("segment_engagement_shares", distributions.segment_engagement_shares(feats))
@@ -655,6 +720,11 @@ def nightly_report_build(spark: SparkSession, root: str) -> DataFrame:
     save("spend_events_by_date", content.spend_events_by_date(spend, segmented))
     save("chapter_funnel", content.chapter_funnel(t.spendevents))
     save("gem_balance", content.gem_balance(spend))
+    save("first_purchase_chapter", timing.first_purchase_chapter(iaps, t.spendevents))
+    save("conversion_curve", timing.conversion_curve(t.users, sessions, iaps))
+    save("payer_revenue_tenths", timing.payer_revenue_tenths(iaps))
+    save("reactivated_users", timing.reactivated_users(sessions, segmented))
+    save("first_week_engagement_by_status", timing.first_week_engagement_by_status(sessions, t.spendevents, segmented))
     save("chapter_dropoff_by_status", content.chapter_dropoff_by_status(t.spendevents, segmented))
 
     parts = [

@@ -27,6 +27,8 @@ from playlytics.plans.prepare import distinct_users, prepare_users
 FIRST_WEEK_DAYS = 6
 # One device in this many is held out from training, chosen by a hash of its id.
 HOLDOUT_EVERY = 5
+# Partitions of the training table, which has one row per device.
+TRAINING_PARTS = 32
 # Categorical device attributes the propensity model one-hot encodes.
 CATEGORICAL_FEATURES = ["hw_ever_type", "country", "lang", "os_major"]
 NUMERIC_FEATURES = [
@@ -47,16 +49,13 @@ def is_held_out(udid_col="udid", every: int = HOLDOUT_EVERY):
     return F.pmod(F.xxhash64(udid_col), F.lit(every)) == 0
 
 
-def first_week_features(
-    users: DataFrame, sessions: DataFrame, iaps: DataFrame, spendevents: DataFrame, undated: bool = False
-) -> DataFrame:
+def first_week_features(users: DataFrame, sessions: DataFrame, iaps: DataFrame, spendevents: DataFrame) -> DataFrame:
     """One row per device with a parsable install date and no purchase in its
     first week: first-week activity features, device attributes, ``label``
-    (a purchase dated after the first week) and ``held_out``.  With ``undated``,
-    devices without an install date are there too, without any activity."""
+    (a purchase dated after the first week) and ``held_out``."""
     devices = (
         distinct_users(prepare_users(users))
-        .filter(F.col("udid").isNotNull() & (F.col("install_date").isNotNull() | F.lit(undated)))
+        .filter(F.col("udid").isNotNull() & F.col("install_date").isNotNull())
         .select(
             "udid",
             "install_date",
@@ -169,8 +168,12 @@ def propensity_estimator(seed: int = 7) -> Pipeline:
 
 
 def fit_propensity(table: DataFrame, seed: int = 7):
-    """Fit the propensity pipeline on the devices that are not held out."""
+    """Fit the propensity pipeline on the devices that are not held out.
+
+    The boosting draws rows by partition and position, so both are fixed: equal
+    tables give equal models."""
     train = table.filter(~F.col("held_out")).withColumn("label_num", F.col("label").cast("double"))
+    train = train.repartition(TRAINING_PARTS, "udid").sortWithinPartitions("udid")
     return propensity_estimator(seed).fit(train)
 
 
@@ -181,10 +184,12 @@ def score_held_out(model, table: DataFrame) -> DataFrame:
     return scored.select("udid", "label", vector_to_array("probability")[1].alias("score"))
 
 
-def score_non_payers(model, table: DataFrame, iaps: DataFrame) -> DataFrame:
-    """Purchase probability of every device of ``table`` without a purchase."""
-    rest = table.join(iaps.select("udid").distinct(), "udid", "left_anti")
-    return model.transform(rest).select("udid", vector_to_array("probability")[1].alias("score"))
+def score_non_payers(model, table: DataFrame, users: DataFrame, iaps: DataFrame) -> DataFrame:
+    """Purchase probability of every device of ``users`` without a purchase;
+    null for devices that aren't in the first-week ``table``."""
+    rest = users.select("udid").distinct().join(iaps.select("udid").distinct(), "udid", "left_anti")
+    scores = model.transform(table).select("udid", vector_to_array("probability")[1].alias("score"))
+    return rest.join(scores, "udid", "left")
 
 
 def area_under_roc(scored: DataFrame) -> float:

@@ -59,6 +59,12 @@ def distinct_users(prepared_users: DataFrame) -> DataFrame:
     return prepared_users.dropDuplicates(["udid"])
 
 
+def typed_times(table: DataFrame) -> DataFrame:
+    """A raw table with its dates and times parsed, null where they can't be, and all else as it is."""
+    parsers = {"install_date": parse_mdy_date, "date": parse_mdy_date, "ts": parse_mdy_timestamp}
+    return table.withColumns({c: parse(c) for c, parse in parsers.items() if c in table.columns})
+
+
 def prepare_sessions(sessions: DataFrame) -> DataFrame:
     """Type the session log: parse ``ts`` and ``date`` independently, drop the
     always-empty termination column, add time, hour, month, day and the

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators import dimension_shares, shares_within
+from playlytics.operators import dimension_shares, long_by_dimension, shares_within
 from playlytics.plans.prepare import distinct_users, prepare_users
 from playlytics.plans.reference_sql import SEGMENTS
 
@@ -80,6 +80,18 @@ def segment_attribute_shares(segmented: DataFrame) -> DataFrame:
     return dimension_shares(segmented, ["status"], ["lang", "country", "hw_ever_type", "os_ver"], "users")
 
 
+RAW_ATTRIBUTES = ["lang", "country", "hw_ver", "os_ver"]
+
+
+def device_attribute_shares(users: DataFrame) -> DataFrame:
+    """Share of all devices by each raw attribute value, before any cleaning;
+    missing cells (null or the text ``NA``) are left out."""
+    devices = users.select("udid", *RAW_ATTRIBUTES).distinct()
+    present = long_by_dimension(devices, [], RAW_ATTRIBUTES).where("value <> 'NA'")
+    counts = present.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("users"))
+    return shares_within(counts, ["dimension"], "users", "share")
+
+
 # DuckDB reference SQL over the raw tables, stating what the jobs return.
 
 SEGMENT_USERS_SQL = f"""WITH {SEGMENTS}
@@ -109,5 +121,14 @@ SELECT status, dimension, value, count(*) AS users,
        count(*) / sum(count(*)) OVER (PARTITION BY status, dimension) AS share
 FROM long GROUP BY 1, 2, 3"""
 
+DEVICE_ATTRIBUTE_SHARES_SQL = """WITH long AS (
+  SELECT udid, 'lang' AS dimension, lang AS value FROM users
+  UNION ALL SELECT udid, 'country', country FROM users
+  UNION ALL SELECT udid, 'hw_ver', hw_ver FROM users
+  UNION ALL SELECT udid, 'os_ver', os_ver FROM users)
+SELECT dimension, value, count(DISTINCT udid) AS users,
+       count(DISTINCT udid) / sum(count(DISTINCT udid)) OVER (PARTITION BY dimension) AS share
+FROM long WHERE value IS NOT NULL AND value <> 'NA' GROUP BY 1, 2"""
+
 SEGMENT_STATUS_SQL = f"""WITH {SEGMENTS}
 SELECT udid, status FROM seg"""

@@ -83,20 +83,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table as it is.  CSV columns are text: an empty field is null,
-    and blank text must be quoted."""
+    """One raw table as it is.  CSV columns are text: a missing cell is ``NA`` or
+    an empty field, and blank text is quoted.  Text may hold line breaks, so one task reads
+    a CSV file; deliver large logs as folders of many files."""
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).csv(path)
+        return spark.read.options(**CSV_OPTIONS).options(multiLine="true", nullValue="NA").csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table (Parquet, or headed CSV) and conform it to its schema.
-    CSV exports write a missing device id as ``NA``, which becomes null."""
-    table = conform(read_raw(spark, path, fmt), name)
-    return table.withColumn("udid", F.nullif("udid", F.lit("NA"))) if fmt == "csv" else table
+    """Read one raw table (Parquet, or headed CSV) and conform it to its schema."""
+    return conform(read_raw(spark, path, fmt), name)
 
 
 def read_game_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> GameTables:

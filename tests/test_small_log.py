@@ -133,11 +133,14 @@ def test_csv_deliveries_give_the_same_results(spark, small_dir, tmp_path):
 
 
 def test_every_device_that_has_not_paid_gets_a_score(spark, small_dir):
-    scores = jobs.conversion_scores(spark, small_dir)
+    scores = jobs.score_nonpaying_devices(spark, small_dir)
     _, expected = duck(small_dir, "SELECT DISTINCT udid FROM users WHERE udid IS NOT NULL AND udid NOT IN (SELECT udid FROM iaps WHERE udid IS NOT NULL)")
     rows = scores.collect()
     assert sorted(r["udid"] for r in rows) == sorted(u for (u,) in expected)
-    assert all(0 <= r["score"] <= 1 for r in rows)
+    assert all(r["score"] is None or 0 <= r["score"] <= 1 for r in rows)
+    known = {r["udid"]: r["score"] for r in rows}
+    both = [r for r in jobs.conversion_propensity(spark, small_dir).collect() if r["udid"] in known]
+    assert both and all(known[r["udid"]] == pytest.approx(r["score"], abs=1e-9) for r in both)
 
 
 def test_a_device_with_most_events_is_split(spark, tmp_path):
