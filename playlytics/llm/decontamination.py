@@ -5,7 +5,8 @@ keeps its template when its values are changed.  Windows of the templates of
 documents and benchmark items are joined by hash.  For each pair with common
 windows, the values behind the placeholders must correspond: an item's value
 always stands for the same value in the document.  A document is contaminated
-by an item when it holds enough of the item's windows with consistent values.
+by an item when it holds enough of the item's windows with consistent
+values.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.tables import written
-from playlytics.llm.words import PUNCTUATION, blocks, mixed, n_grams, split_words
+from playlytics.llm.words import PUNCTUATION, Words, blocks, mixed, n_grams, split_words
 
 
 @dataclass(frozen=True)
 class Contamination:
     """Parameters: words per window, the least words of a window that aren't
     placeholders, the share of an item's windows that makes a document
-    contaminated, the share of an item's values that must be consistent, and
-    log2 of the bits of the filter that spares other windows the join."""
+    contaminated, the
+    share of an item's values that must be consistent, and log2 of the bits of
+    the filter that spares other windows the join."""
 
     window: int = 8
     least_words: int = 4
@@ -44,65 +46,117 @@ UNITS = (
 
 NUMBER, NAME, UNIT = (mixed(np.array([k], np.uint64))[0] for k in (1, 2, 3))
 
-WINDOW = "position long, window long, slots array<struct<at:int,value:long>>"
-
-
 def _unit_hashes() -> np.ndarray:
     return np.sort(split_words([" ".join(UNITS)], PUNCTUATION).hash)
 
 
-def templates(texts: list[str | None], how: Contamination):
-    """For each text, the hashes of its words, those of its template, and the windows' hashes.
+def template_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words with placeholders put in, and which words are placeholders.
 
     A word with a digit first is a number.  A known unit right after a number is
     a unit.  A word with only its first letter in upper case is a name, unless it begins a
-    sentence or the text.  Texts shorter than a window have one window.
+    sentence or the text.
+    """
+    data, start, end = words.data, words.start, words.end
+    upper = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])
+    stops = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8)))])
+    before = np.concatenate([[0], end[:-1]])
+    number = (data[start] >= 48) & (data[start] <= 57)
+    title = (data[start] >= 65) & (data[start] <= 90) & (upper[end] - upper[start] == 1) & (end - start > 1)
+    name = title & (stops[start] == stops[before])
+    unit = np.isin(words.hash, _unit_hashes()) & np.concatenate([[False], number[:-1]])
+    return np.select([number, name, unit], [NUMBER, NAME, UNIT], words.hash), number | name | unit
+
+
+@dataclass
+class Windows:
+    """All windows of ``length`` words that lie within one text: the text's
+    number, the window's place in it and among all words, the hashes of its
+    template and of its literal words, whether it has placeholders, and whether
+    enough of its words aren't placeholders for the template to tell something."""
+
+    length: int
+    text: np.ndarray
+    position: np.ndarray
+    first: np.ndarray
+    template: np.ndarray
+    literal: np.ndarray
+    filled: np.ndarray
+    telling: np.ndarray
+
+
+def windows_of(words: Words, template: np.ndarray, slot: np.ndarray, length: int, how: Contamination) -> Windows:
+    sizes = np.diff(words.bounds)
+    text = np.repeat(np.arange(len(sizes)), np.maximum(sizes - length + 1, 0))
+    position = np.arange(len(text)) - np.searchsorted(text, text)
+    first = words.bounds[text] + position
+    slots = np.concatenate([[0], np.cumsum(slot)])
+    filled = slots[first + length] - slots[first] if len(first) else np.empty(0, np.int64)
+    telling = length - filled >= min(how.least_words, length)
+    return Windows(length, text, position, first, n_grams(template, length)[first], n_grams(words.hash, length)[first], filled > 0, telling)
+
+
+def _item_windows(benchmark: DataFrame, how: Contamination) -> DataFrame:
+    """One row per window and hash to find it by: item_id, item_position, words,
+    window, part (equal for equal windows), telling, and slots (the placeholders'
+    places and values).
+
+    Items shorter than a window have one window.  A window with too few words
+    beside its placeholders is found by its literal words.  So is an item's first window,
+    as what stands before it in a document can make a name of its first word.
     """
-    units = _unit_hashes()
-    for i, j in blocks(texts):
-        words = split_words(texts[i:j], PUNCTUATION)
-        data, start, end = words.data, words.start, words.end
-        upper = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])
-        stops = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8)))])
-        before = np.concatenate([[0], end[:-1]])
-        number = (data[start] >= 48) & (data[start] <= 57)
-        title = (data[start] >= 65) & (data[start] <= 90) & (upper[end] - upper[start] == 1) & (end - start > 1)
-        name = title & (stops[start] == stops[before])
-        unit = np.isin(words.hash, units) & np.concatenate([[False], number[:-1]])
-        template = np.select([number, name, unit], [NUMBER, NAME, UNIT], words.hash)
-        slot = number | name | unit
-        for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-            n = max(1, min(how.window, int(b - a)))
-            plain = np.concatenate([[0], np.cumsum(~slot[a:b])])
-            grams = n_grams(template[a:b], n)
-            yield words.hash[a:b], slot[a:b], grams, plain[n:] - plain[: len(plain) - n] >= min(how.least_words, n), n
-
-
-def _windows(table: DataFrame, key: str, how: Contamination, wanted: np.ndarray | None) -> DataFrame:
-    """key, position, window hash and slots of the windows of ``text``; only
-    those whose bit in ``wanted`` is set, if given."""
-    shared = table.sparkSession.sparkContext.broadcast(wanted)
-    slots_kind = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))]
+    names = ["item_id", "item_position", "words", "window", "part", "telling", "slots"]
+
+    def run(batches):
+        for batch in batches:
+            ids, texts = batch["item_id"].to_pylist(), batch["text"].to_pylist()
+            for i, j in blocks(texts):
+                words = split_words(texts[i:j], PUNCTUATION)
+                template, slot = template_words(words)
+                sizes, rows = np.diff(words.bounds), []
+                for n in range(1, how.window + 1):
+                    w = windows_of(words, template, slot, n, how)
+                    for k in np.flatnonzero((n == how.window) | (sizes[w.text] == n)):
+                        first, telling = w.first[k], bool(w.telling[k])
+                        slots = [{"at": int(at), "value": int(words.hash[first + at].view(np.int64))} for at in np.flatnonzero(slot[first : first + n])]
+                        by_template, by_words = int(w.template[k].view(np.int64)), int(w.literal[k].view(np.int64))
+                        found_by = [by_template] * telling + [by_words] * bool(not telling or w.filled[k] and w.position[k] == 0)
+                        rows += [(ids[i + w.text[k]], int(w.position[k]), n, h, found_by[0], telling, slots) for h in found_by]
+                yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], names)
+
+    kind = "item_id long, item_position long, words int, window long, part long, telling boolean, slots array<struct<at:int,value:long>>"
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(run, kind)
+
+
+def _document_windows(docs: DataFrame, lengths: list[int], wanted: np.ndarray, how: Contamination) -> DataFrame:
+    """doc_id, position, window and values (the hashes of its words) of the
+    windows of these lengths whose bit in ``wanted`` is set."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+
+    def is_wanted(hashes):
+        place = hashes & np.uint64((1 << how.filter_bits) - 1)
+        return (shared.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     def run(batches):
-        bits, mask = shared.value, np.uint64((1 << how.filter_bits) - 1)
         for batch in batches:
-            ids, positions, hashes, slots = [], [], [], []
-            texts = batch["text"].to_pylist()
-            for key_value, (words, slot, grams, telling, n) in zip(batch[key].to_pylist(), templates(texts, how)):
-                if bits is not None:
-                    place = grams & mask
-                    telling = telling & ((bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-                for p in np.flatnonzero(telling):
-                    ids.append(key_value)
-                    positions.append(int(p))
-                    hashes.append(int(grams[p].view(np.int64)))
-                    at = np.flatnonzero(slot[p : p + n])
-                    slots.append([{"at": int(k), "value": int(words[p + k].view(np.int64))} for k in at])
-            kinds = [pa.int64(), pa.int64(), pa.int64(), slots_kind]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip((ids, positions, hashes, slots), kinds)], [key, "position", "window", "slots"])
-
-    return table.select(F.col(key).cast("long"), "text").mapInArrow(run, f"{key} long, {WINDOW}")
+            ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+            for i, j in blocks(texts):
+                words = split_words(texts[i:j], PUNCTUATION)
+                template, slot = template_words(words)
+                for n in lengths:
+                    w = windows_of(words, template, slot, n, how)
+                    for hashes, use in ((w.template, w.telling), (w.literal, w.filled)):
+                        hits = np.flatnonzero(use & is_wanted(hashes))
+                        if n < how.window:
+                            # Such an item is one window, so each wording of it counts once in a document.
+                            hits = hits[np.unique(np.stack([w.text[hits].astype(np.uint64), w.literal[hits]]), axis=1, return_index=True)[1]]
+                        values = words.hash[w.first[hits][:, None] + np.arange(n)].view(np.int64)
+                        columns = [[ids[i + t] for t in w.text[hits]], w.position[hits], hashes[hits].view(np.int64), values.tolist()]
+                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "position", "window", "values"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, position long, window long, values array<long>")
 
 
 def _filter(windows: DataFrame, how: Contamination) -> np.ndarray:
@@ -120,24 +174,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
     """(doc_id, item_id, coverage, consistency) for every document that holds a
     benchmark item; clean documents have no row.
 
-    ``coverage`` is the share of the item's windows that the document has, and
-    ``consistency`` the share of the item's values that always stand for the
-    same value.  Null and empty texts hold nothing; rows without an id are left out.
+    ``coverage`` is the share of the item's windows that the document has, of
+    all or of those found by template, whichever is larger.  ``consistency`` is
+    the share of the item's values that always stand for the same value.   Null and empty texts hold nothing; rows
+    without an id are left out.
     """
-    items = written(_windows(benchmark.where("item_id is not null"), "item_id", how, None), "decontamination")
-    found = written(_windows(docs.where("doc_id is not null"), "doc_id", how, _filter(items, how)), "decontamination")
-    theirs = items.select("item_id", F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    items = written(_item_windows(benchmark.where("item_id is not null"), how), "decontamination")
+    lengths = sorted({how.window, *(r["words"] for r in items.select("words").distinct().collect())})
+    found = written(_document_windows(docs.where("doc_id is not null"), lengths, _filter(items, how), how), "decontamination")
+    part, telling_part = F.col("part"), F.when(F.col("telling"), F.col("part"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct(part).alias("windows"), F.countDistinct(telling_part).alias("telling_windows"))
+    pairs = F.transform("slots", lambda s: F.struct(s["value"].alias("theirs"), F.get("values", s["at"]).alias("ours")))
     # A document that repeats a passage counts it once.
-    matches = found.join(theirs, "window").groupBy("doc_id", "item_id", "window").agg(F.min(F.struct("position", "slots", "item_slots")).alias("m"))
-    matches = written(matches.select("doc_id", "item_id", "window", "m.slots", "m.item_slots"), "decontamination")
-    covered = matches.groupBy("doc_id", "item_id").agg(F.count("*").alias("common"))
-    pair = F.explode(F.arrays_zip(F.col("item_slots.value").alias("theirs"), F.col("slots.value").alias("ours")))
-    values = matches.select("doc_id", "item_id", pair.alias("v")).groupBy("doc_id", "item_id", "v.theirs").agg(
-        (F.min("v.ours") == F.max("v.ours")).cast("double").alias("same")
+    matches = found.join(items, "window").groupBy("doc_id", "item_id", "part").agg(F.min(F.struct("position", "telling", pairs.alias("pairs"))).alias("m"))
+    held = written(matches.select("doc_id", "item_id", "part", "m.telling", "m.pairs"), "decontamination")
+    keys = ["doc_id", "item_id"]
+    covered = held.groupBy(keys).agg(
+        F.countDistinct(part).alias("common"),
+        F.countDistinct(telling_part).alias("telling_common"),
     )
-    consistent = values.groupBy("doc_id", "item_id").agg(F.avg("same").alias("consistency"))
-    result = covered.join(sizes, "item_id").join(consistent, ["doc_id", "item_id"], "left").select(
-        "doc_id", "item_id", (F.col("common") / F.col("windows")).alias("coverage"), F.coalesce("consistency", F.lit(1.0)).alias("consistency")
+    values = held.select(*keys, F.explode("pairs").alias("v")).groupBy(*keys, "v.theirs").agg((F.min("v.ours") == F.max("v.ours")).cast("double").alias("same"))
+    consistent = values.groupBy(keys).agg(F.avg("same").alias("consistency"))
+    coverage = F.greatest(F.col("common") / F.col("windows"), F.try_divide("telling_common", "telling_windows"))
+    result = covered.join(sizes, "item_id").join(consistent, keys, "left").withColumns(
+        {"coverage": coverage, "consistency": F.coalesce("consistency", F.lit(1.0))}
     )
-    return result.where((F.col("coverage") >= how.coverage) & (F.col("consistency") >= how.consistency))
+    enough = (F.col("coverage") >= how.coverage) & (F.col("consistency") >= how.consistency)
+    return result.where(enough).select("doc_id", "item_id", "coverage", "consistency")

@@ -281,6 +281,15 @@ def test_contamination_finds_changed_values_and_spares_others(spark):
     assert find_contamination(table(spark, []), benchmark).count() == 0
 
 
+def test_contamination_by_short_items_and_items_of_numbers(spark):
+    items = ["Name the largest moon of Saturn", "What is a prime", "Compute 12 + 7 * 3 - 9 / 3 + 18 - 4 * 2"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    around = " ".join(words(2, 80))
+    texts = [f"{around} {item} {around}" for item in items] + [around, "Compute 13 + 7 * 3 - 9 / 3 + 18 - 4 * 2", "name the largest moon"]
+    found = {(r["doc_id"], r["item_id"]) for r in find_contamination(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_pipeline_keeps_what_it_should(spark, small_dir):
     import corpus_pipeline
 
