@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm.tables import written
@@ -176,7 +176,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
 
     ``coverage`` is the share of the item's windows that the document has, of
     all or of those found by template, whichever is larger.  ``consistency`` is
-    the share of the item's values that always stand for the same value.   Null and empty texts hold nothing; rows
+    the share of the item's values that always stand for the same value.  Both
+    are those of the best place.  Null and empty texts hold nothing; rows
     without an id are left out.
     """
     items = written(_item_windows(benchmark.where("item_id is not null"), how), "decontamination")
@@ -185,10 +186,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
     part, telling_part = F.col("part"), F.when(F.col("telling"), F.col("part"))
     sizes = items.groupBy("item_id").agg(F.countDistinct(part).alias("windows"), F.countDistinct(telling_part).alias("telling_windows"))
     pairs = F.transform("slots", lambda s: F.struct(s["value"].alias("theirs"), F.get("values", s["at"]).alias("ours")))
-    # A document that repeats a passage counts it once.
-    matches = found.join(items, "window").groupBy("doc_id", "item_id", "part").agg(F.min(F.struct("position", "telling", pairs.alias("pairs"))).alias("m"))
-    held = written(matches.select("doc_id", "item_id", "part", "m.telling", "m.pairs"), "decontamination")
-    keys = ["doc_id", "item_id"]
+    matches = found.join(items, "window").select(
+        "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "item_position", "part", "telling", pairs.alias("pairs")
+    )
+    # Words of a copy keep their distance to the item's, so its matches share a shift.
+    copy = Window.partitionBy("doc_id", "item_id", "shift")
+    matches = written(matches.withColumn("size", F.count("*").over(copy)), "decontamination")
+    place = lambda kind, shift: F.struct(F.lit(kind).alias("kind"), shift.cast("long").alias("shift"))
+    exact = matches.withColumn("place", place("copy", F.col("shift")))
+    # Words put in or left out change the shift: the document as a whole has each window once, from the longest copy.
+    best = F.min(F.struct(-F.col("size"), "shift", "item_position", "telling", "pairs")).alias("m")
+    whole = matches.groupBy("doc_id", "item_id", "part").agg(best).select("doc_id", "item_id", "part", "m.*", place("document", F.lit(0)).alias("place"))
+    columns = ["doc_id", "item_id", "place", "part", "telling", "pairs"]
+    held = exact.select(columns).union(whole.select(columns))
+    keys = ["doc_id", "item_id", "place"]
     covered = held.groupBy(keys).agg(
         F.countDistinct(part).alias("common"),
         F.countDistinct(telling_part).alias("telling_common"),
@@ -200,4 +211,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
         {"coverage": coverage, "consistency": F.coalesce("consistency", F.lit(1.0))}
     )
     enough = (F.col("coverage") >= how.coverage) & (F.col("consistency") >= how.consistency)
-    return result.where(enough).select("doc_id", "item_id", "coverage", "consistency")
+    return result.where(enough).groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select("doc_id", "item_id", "best.*")

@@ -290,6 +290,16 @@ def test_contamination_by_short_items_and_items_of_numbers(spark):
     assert found == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_contamination_by_an_item_that_repeats_a_template(spark):
+    room = "Room {} has {} chairs and {} tables. "
+    item = room.format(1, 12, 4) + room.format(2, 9, 6)
+    part = room.format(3, 12, 5)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    around = " ".join(words(2, 80))
+    found = find_contamination(table(spark, [item, f"{part} {around}. {item}", around]), benchmark).collect()
+    assert {(r["doc_id"], r["coverage"], r["consistency"]) for r in found} == {(0, 1.0, 1.0), (1, 1.0, 1.0)}
+
+
 def test_pipeline_keeps_what_it_should(spark, small_dir):
     import corpus_pipeline
 
