@@ -5,8 +5,8 @@ keeps its template when its values are changed.  Windows of the templates of
 documents and benchmark items are joined by hash.  For each pair with common
 windows, the values behind the placeholders must correspond: an item's value
 always stands for the same value in the document.  A document is contaminated
-by an item when it holds enough of the item's windows with consistent
-values.
+by an item when it holds enough of the item's windows, or a long run of them,
+with consistent values.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from playlytics.llm.words import PUNCTUATION, Words, blocks, mixed, n_grams, spl
 class Contamination:
     """Parameters: words per window, the least words of a window that aren't
     placeholders, the share of an item's windows that makes a document
-    contaminated, the
+    contaminated, the words of an excerpt that does so whatever its share, the
     share of an item's values that must be consistent, and log2 of the bits of
     the filter that spares other windows the join."""
 
     window: int = 8
     least_words: int = 4
     coverage: float = 0.5
+    excerpt_words: int = 50
     consistency: float = 0.8
     filter_bits: int = 24
 
@@ -172,7 +173,7 @@ def _filter(windows: DataFrame, how: Contamination) -> np.ndarray:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination = Contamination()) -> DataFrame:
     """(doc_id, item_id, coverage, consistency) for every document that holds a
-    benchmark item; clean documents have no row.
+    benchmark item or a long excerpt of one; clean documents have no row.
 
     ``coverage`` is the share of the item's windows that the document has, of
     all or of those found by template, whichever is larger.  ``consistency`` is
@@ -187,22 +188,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
     sizes = items.groupBy("item_id").agg(F.countDistinct(part).alias("windows"), F.countDistinct(telling_part).alias("telling_windows"))
     pairs = F.transform("slots", lambda s: F.struct(s["value"].alias("theirs"), F.get("values", s["at"]).alias("ours")))
     matches = found.join(items, "window").select(
-        "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "item_position", "part", "telling", pairs.alias("pairs")
+        "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "item_position", "words", "part", "telling", pairs.alias("pairs")
     )
-    # Words of a copy keep their distance to the item's, so its matches share a shift.
+    # Words of a copy keep their distance to the item's, so its matches share a shift and follow each other.
     copy = Window.partitionBy("doc_id", "item_id", "shift")
-    matches = written(matches.withColumn("size", F.count("*").over(copy)), "decontamination")
-    place = lambda kind, shift: F.struct(F.lit(kind).alias("kind"), shift.cast("long").alias("shift"))
-    exact = matches.withColumn("place", place("copy", F.col("shift")))
+    run = F.col("item_position") - F.dense_rank().over(copy.orderBy("item_position"))
+    matches = written(matches.withColumns({"run": run, "size": F.count("*").over(copy)}), "decontamination")
+    place = lambda kind, shift, run: F.struct(F.lit(kind).alias("kind"), shift.cast("long").alias("shift"), run.cast("long").alias("run"))
+    none = F.lit(0)
+    exact = matches.withColumn("place", F.explode(F.array(place("copy", F.col("shift"), none), place("run", F.col("shift"), F.col("run")))))
     # Words put in or left out change the shift: the document as a whole has each window once, from the longest copy.
-    best = F.min(F.struct(-F.col("size"), "shift", "item_position", "telling", "pairs")).alias("m")
-    whole = matches.groupBy("doc_id", "item_id", "part").agg(best).select("doc_id", "item_id", "part", "m.*", place("document", F.lit(0)).alias("place"))
-    columns = ["doc_id", "item_id", "place", "part", "telling", "pairs"]
+    best = F.min(F.struct(-F.col("size"), "shift", "item_position", "words", "telling", "pairs")).alias("m")
+    whole = matches.groupBy("doc_id", "item_id", "part").agg(best).select("doc_id", "item_id", "part", "m.*", place("document", none, none).alias("place"))
+    columns = ["doc_id", "item_id", "place", "item_position", "words", "part", "telling", "pairs"]
     held = exact.select(columns).union(whole.select(columns))
     keys = ["doc_id", "item_id", "place"]
     covered = held.groupBy(keys).agg(
         F.countDistinct(part).alias("common"),
         F.countDistinct(telling_part).alias("telling_common"),
+        (F.max(F.col("item_position") + F.col("words")) - F.min("item_position")).alias("length"),
     )
     values = held.select(*keys, F.explode("pairs").alias("v")).groupBy(*keys, "v.theirs").agg((F.min("v.ours") == F.max("v.ours")).cast("double").alias("same"))
     consistent = values.groupBy(keys).agg(F.avg("same").alias("consistency"))
@@ -210,5 +214,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
     result = covered.join(sizes, "item_id").join(consistent, keys, "left").withColumns(
         {"coverage": coverage, "consistency": F.coalesce("consistency", F.lit(1.0))}
     )
-    enough = (F.col("coverage") >= how.coverage) & (F.col("consistency") >= how.consistency)
+    long_run = (F.col("place.kind") == "run") & (F.col("length") >= how.excerpt_words)
+    enough = ((F.col("coverage") >= how.coverage) | long_run) & (F.col("consistency") >= how.consistency)
     return result.where(enough).groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select("doc_id", "item_id", "best.*")

@@ -300,6 +300,16 @@ def test_contamination_by_an_item_that_repeats_a_template(spark):
     assert {(r["doc_id"], r["coverage"], r["consistency"]) for r in found} == {(0, 1.0, 1.0), (1, 1.0, 1.0)}
 
 
+def test_contamination_by_an_excerpt_and_by_a_copy_with_words_put_in(spark):
+    passage = words(5, 200)
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    around = " ".join(words(2, 80))
+    put_in = " ".join(w + (" more" if i % 45 == 44 else "") for i, w in enumerate(passage))
+    texts = [f"{around} {' '.join(passage[60:150])} {around}", put_in, " ".join(passage[60:90])]
+    found = {r["doc_id"]: r["coverage"] for r in find_contamination(table(spark, texts), benchmark).collect()}
+    assert set(found) == {0, 1} and found[0] < 0.5 < found[1]
+
+
 def test_pipeline_keeps_what_it_should(spark, small_dir):
     import corpus_pipeline
 
