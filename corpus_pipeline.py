@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """What the sources contribute at their target weights; a document that is used twice has two rows."""
+    """What the sources contribute at their target weights: a row for each use of a document, or for each run of words where only parts are used."""
     return mixed_documents(docs)
 
 

@@ -175,28 +175,31 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame
     return found.join(targets, "key"), ranges
 
 
-def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix as documents, with the columns of ``docs``: one row for each use
-    of a document, holding the words that were taken in their order, with the
-    white space before them.  A document taken whole keeps its text as it is;
-    one that isn't taken is left out."""
-    _, ranges = mix_sources(docs, mix)
-    # Rows that are equal throughout share the ranges of one of them.
-    ranges = ranges.groupBy("row", "start", "use").agg(
-        F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"),
-        F.sum(F.col("high") - F.col("low")).alias("words"),
-    )
-    one = ranges.groupBy("row", "use").agg(F.min(F.struct("start", "ranges", "words")).alias("r")).select("row", "r.ranges", "r.words")
+def _cut(rows: DataFrame) -> DataFrame:
+    """One row for each of a row's ``ranges`` (low, high), with the words of ``text``
+    in it and the white space before them; a range of all words keeps the text as it is."""
     # The array of one element holds the split text, so that it is split once and not for each range.
     words = F.array(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)))
     part = lambda w, r: F.array_join(F.slice(w, (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")), "")
-    text = F.transform(
-        words,
-        lambda w: F.when(F.size(w) == F.col("words"), F.col("text")).otherwise(
-            F.array_join(F.transform("ranges", lambda r: part(w, r)), "")
-        ),
-    )[0]
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "source", "text")).join(one, "row").withColumn("text", text)
+    text = lambda w, r: F.when(F.size(w) == r["high"] - r["low"], F.col("text")).otherwise(part(w, r))
+    cut = F.transform(words, lambda w: F.transform("ranges", lambda r: F.struct(r.alias("range"), text(w, r).alias("text"))))[0]
+    return rows.withColumn("cut", F.explode(cut)).withColumns({"range": F.col("cut.range"), "text": F.col("cut.text")})
+
+
+def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """The mix as documents, with the columns of ``docs``: one row for each run
+    of consecutive words that a use of a document takes, with the white space
+    before them.  Words on either side of a gap are never joined.  A document taken
+    whole keeps its text as it is; one that isn't taken is left out."""
+    _, ranges = mix_sources(docs, mix)
+    ranges = ranges.groupBy("row", "start", "use").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
+    # A run begins where no range ends and ends where none begins.
+    begins = F.filter("ranges", lambda r, i: ~F.get("ranges", i - 1)["high"].eqNullSafe(r["low"]))
+    ends = F.filter("ranges", lambda r, i: ~F.get("ranges", i + 1)["low"].eqNullSafe(r["high"]))
+    runs = ranges.select("row", "start", "use", F.arrays_zip(begins["low"].alias("low"), ends["high"].alias("high")).alias("ranges"))
+    # Rows that are equal throughout share the ranges of one of them.
+    one = runs.groupBy("row", "use").agg(F.min(F.struct("start", "ranges")).alias("r")).select("row", "r.ranges")
+    rows = _cut(docs.withColumn("row", F.xxhash64("doc_id", "source", "text")).join(one, "row"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)

@@ -181,6 +181,13 @@ def test_source_mix(spark):
     assert mix_sources(table(spark, []))[0].count() == 0
 
 
+def test_source_mix_joins_no_words_across_a_gap(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(3000)) for i in range(6)]
+    mixed = mixed_documents(table(spark, texts), Mix(block_words=64)).collect()
+    assert len(mixed) > 2 * len(texts)
+    assert all(r["text"].strip() in texts[r["doc_id"]] for r in mixed)
+
+
 def test_maximal_segments_hold_the_best_one():
     rng = np.random.default_rng(3)
     for _ in range(200):
