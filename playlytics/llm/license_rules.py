@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import product
 
 #: Phrases that are always reported under their own label: label, phrase.
 BASE_PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -113,9 +114,6 @@ STATEMENTS = (
     ("copyleft", "copyleft all wrongs reserved"),
 )
 
-#: Signatures are tried only where one of these occurs, in any case of letters.
-GATE = ("licen", "spdx", "cc0", "commons", "copyleft", "domain", "hereby", "redistribut", "reserved", "warranty")
-
 #: No signature matches more words than this.
 LONGEST = 32
 
@@ -157,6 +155,26 @@ def signatures() -> list[Signature]:
     return found
 
 
+def _required(pattern: str) -> list[list[str]]:
+    """Pieces of text that every match of ``pattern`` contains; if it consists of
+    alternatives only, the pieces of each combination of these."""
+    fixed = re.sub(r"\[[^\]]*\]|\w\?", "~", pattern)
+    while (inner := re.sub(r"\((?:[^()]|\([^()]*\))*\)\?", "~", fixed)) != fixed:
+        fixed = inner
+    parts = re.split(r"\(\?:([^()]*)\)", fixed)
+    pieces = lambda texts: [piece.strip() for text in texts for piece in text.split("~") if piece.strip()]
+    return [outside] if (outside := pieces(parts[::2])) else [pieces(["".join(way)]) for way in product(*(p.split("|") for p in parts))]
+
+
+def gate() -> list[str]:
+    """Words, pieces of words and phrases of which every match of a signature contains one."""
+    found: list[str] = []
+    for pieces in sorted((way for s in signatures() for way in _required(s.pattern)), key=lambda way: len(max(way, key=len))):
+        if not any(opening in piece for opening in found for piece in pieces):
+            found.append(max(pieces, key=len))
+    return found
+
+
 def _fields(line: str) -> list[str]:
     """Label, name and identifier of a line whose name has alternatives."""
     label, _, rest = line.partition(" | ")

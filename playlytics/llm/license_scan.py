@@ -1,6 +1,6 @@
 """License notices in documents, by ordered signature rules.
 
-A document without any of the gate's keywords is not looked at further.  In
+A document without any of the gate's words and phrases is not looked at further.  In
 the others, every window of words that holds a signature's keyword is tried
 against its pattern.  Matches carry their place, and one that lies within a
 match of higher priority is dropped, so "GNU Lesser General Public License"
@@ -17,10 +17,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.license_rules import GATE, LONGEST, signatures
+from playlytics.llm.license_rules import LONGEST, gate, signatures
 
 #: Letters, digits and every character outside ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+BETWEEN = WORD.replace("[", "[^")
 #: Words that a window answers for; it also shows LONGEST words on either side.
 STEP = 64
 
@@ -80,8 +81,11 @@ def _matches(window: Column, rules: Column) -> Column:
     )[0]
 
 
-def _passes_gate(text: Column) -> Column:
-    return reduce(Column.__or__, (F.contains(text, F.lit(word)) for word in GATE))
+def _passes_gate(text: Column, between: str) -> Column:
+    """Whether a signature can match in ``text``, whose words have ``between`` (a pattern) between them."""
+    openings = gate()
+    phrases = "|".join(o.replace(" ", between) for o in openings if " " in o)
+    return reduce(Column.__or__, (F.contains(text, F.lit(o)) for o in openings if " " not in o)) | text.rlike(phrases)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -93,10 +97,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rules = _rules()
-    windows = F.filter(_windows(text), lambda w: _passes_gate(w["words"]))
+    windows = F.filter(_windows(text), lambda w: _passes_gate(w["words"], r"#\d+ "))
     matches = F.flatten(F.transform(windows, lambda w: _matches(w, rules)))
     return docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(_passes_gate(F.lower(text)), matches).alias("matches"),
+        F.when(_passes_gate(F.lower(text), BETWEEN), matches).alias("matches"),
     ).withColumn("matches", F.coalesce("matches", F.array().cast(MATCHES)))

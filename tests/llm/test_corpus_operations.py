@@ -123,6 +123,15 @@ def test_license_scan(spark):
     assert [labels(i) for i in range(6)] == [{"mit"}, {"lgpl-2.1"}, {"apache-2.0"}, {"gpl-3.0"}, {"cc-by-nc"}, set()]
 
 
+def test_license_names_without_the_word_license(spark):
+    texts = {
+        "This article is available under CC BY-SA 4.0": "cc-by-sa", "Under the NASA Open Source Agreement 1.3": "nasa-1.3", "Terms: MIT No Attribution": "mit-0",
+        "Zero-Clause BSD applies": "bsd-0-clause", "CeCILL-B": "cecill-b", "Creative Commons\nAttribution": "cc-by", "Waived by CC0": "cc0-1.0", "According to Bob, no success by then": None,
+    }
+    found = {r["doc_id"]: {m["label"] for m in r["matches"]} for r in scan_licenses(table(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == [{label} if label else set() for label in texts.values()]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
