@@ -26,12 +26,11 @@ HOST_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/
 @dataclass(frozen=True)
 class RuleMining:
     """Parameters: the least share of labelled pages that hold a combination,
-    the least share of these with its verdict, and the most tokens and rules."""
+    the least share of these with its verdict, and the most tokens of a rule."""
 
     support: float = 0.01
     confidence: float = 0.8
     most_tokens: int = 3
-    most_rules: int = 10_000
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -70,7 +69,7 @@ def mine_rules(labelled: DataFrame, how: RuleMining = RuleMining()) -> DataFrame
     rules = rules.where(~F.exists("antecedent", lambda t: t.startswith("="))).select(
         F.sort_array("antecedent").alias("tokens"), F.substring(verdict, 2, 9).alias("verdict"), "confidence", "support"
     )
-    rules = written(rules.orderBy(F.desc("support"), "tokens").limit(how.most_rules), "url_filter")
+    rules = written(rules, "url_filter")
     # A longer combination is kept only if it is surer than each of its parts with one token less.
     part = F.explode(F.transform("tokens", lambda t: F.array_except("tokens", F.array(t))))
     better = rules.select("tokens", "verdict", "confidence", part.alias("part")).join(
@@ -92,7 +91,7 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[tuple[str, str]] = HOST_RU
     rule, verdict = listed_rule(F.col("host"), F.col("path"), host_rules)
     parts = written(parts.select("*", rule.alias("rule"), verdict.alias("listed"), url_tokens(F.col("host"), F.col("path")).alias("tokens")), "url_filter")
     rules = written(mine_rules(parts.where("listed is not null").select("tokens", F.col("listed").alias("verdict")), how), "url_filter")
-    index = F.broadcast(rules.select(F.explode("tokens").alias("token"), "rule", F.size("tokens").alias("needed"), "verdict", "confidence"))
+    index = rules.select(F.explode("tokens").alias("token"), "rule", F.size("tokens").alias("needed"), "verdict", "confidence")
     # Pages with the same tokens get the same answer, which is worked out once.
     kinds = parts.where("listed is null").select("tokens").distinct().withColumn("kind", F.monotonically_increasing_id())
     kinds = written(kinds, "url_filter")

@@ -24,7 +24,7 @@ from playlytics.llm.pii_examples import labelled_lines
 from playlytics.llm.queries import tokenizer_definition
 from playlytics.llm.source_mix import Mix, mix_sources, mixed_documents
 from playlytics.llm.tables import connected_components
-from playlytics.llm.url_filter import judge_urls
+from playlytics.llm.url_filter import judge_urls, mine_rules
 
 KIND = "doc_id long, text string, lang string, source string, n_chars long, digest string, key int"
 
@@ -283,6 +283,12 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.where("page_id < 0")).count() == 0
 
 
+def test_a_rare_url_rule_stays_beside_many_frequent_ones(spark):
+    rows = [([f"path:g{g}x{k}" for k in range(10)], "block" if i < 13 else "allow") for g in range(60) for i in range(15)]
+    labelled = spark.createDataFrame(rows + [(["path:rare"], "block")] * 10, "tokens array<string>, verdict string")
+    assert mine_rules(labelled).where("tokens = array('path:rare')").count() == 1
+
+
 def test_contamination_finds_changed_values_and_spares_others(spark):
     question = "On Monday the baker Carla sold 48 loaves to the old miller, and then she sold half as many loaves again for 3 euros. How many loaves did Carla sell in all?"
     changed = question.replace("Carla", "Petra").replace("48", "96").replace("3 euros", "7 dollars")
