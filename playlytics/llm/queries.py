@@ -5,6 +5,7 @@ page, or one per finding."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from playlytics.llm.pii_examples import labelled_lines
 from playlytics.llm.source_mix import mix_sources
 from playlytics.llm.tables import read_documents
 from playlytics.llm.url_filter import judge_urls
+from playlytics.llm.warc import base32_sha1, page_of, read_warc, write_pages
 from playlytics.workspace import run_folder
 
 
@@ -112,3 +114,16 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_documents(spark, root), _held_out(3, 1)
     scores = quality.score_quality(docs, quality.train_quality(docs, _learnable(spark, root, "quality", held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written as WARC archives and read back: each one's record, with the size and digest of its payload."""
+    path = run_folder(spark, "page_archives")
+    write_pages(spark.read.parquet(f"{root}/pages.parquet"), path, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return read_warc(spark, path).select(
+        page_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        F.coalesce(base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page_of(F.col("refers_to")).alias("refers_to"),
+    )
