@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from playlytics.functions.text import as_column
 
 # Accepted spellings: month/day/two-digit year, month/day/four-digit year.
-DATE_TWO_DIGIT_YEAR = r"^\d{1,2}/\d{1,2}/\d{2}$"
-DATE_FOUR_DIGIT_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DATE_TWO_DIGIT_YEAR = r"^\d{1,2}/\d{1,2}/\d{2}\z"
+DATE_FOUR_DIGIT_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # A timestamp is an accepted date, one space, hour (1-2 digits) and two-digit minute.
-TIMESTAMP_TEXT = r"^(\d{1,2}/\d{1,2}/(?:\d{2}|\d{4})) (\d{1,2}):(\d{2})$"
+TIMESTAMP_TEXT = r"^(\d{1,2}/\d{1,2}/(?:\d{2}|\d{4})) (\d{1,2}):(\d{2})\z"
 
 # English three-letter weekday names, Sunday first (Spark's dayofweek numbering).
 WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]

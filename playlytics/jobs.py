@@ -9,19 +9,23 @@ read back, so downstream work starts from the written data.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.operators import dealt_in_order, numbered
+from playlytics.plans import active_ranges, anomalies, chance, device_days, forecast, paths
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
 from playlytics.plans import models, retention, segments, timing
 from playlytics import streaming
-from playlytics.sources import read_csv, read_game_tables, write_csv
+from playlytics.sources import RAW_SCHEMAS, read_csv, read_game_tables, write_csv
 from playlytics.sources.tables import table_path
 from playlytics.streaming import live_tables
-from playlytics.workspace import run_folder
+from playlytics.workspace import checkpoint_root, run_folder
 
 _log = logging.getLogger("playlytics")
 
@@ -239,6 +243,13 @@ def session_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     return engagement.session_hour_profile(_typed_sessions(spark, root))
 
 
+def active_users_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices per country for every range of dates, from stored daily summaries."""
+    t = _tables(spark, root)
+    summaries = active_ranges.daily_summaries(prepare.prepare_sessions(t.sessions), t.users)
+    return active_ranges.active_in_every_range(_write_parquet(spark, summaries, "active_users_any_range", "summaries"))
+
+
 def dau_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Daily active devices per store country."""
     t = _tables(spark, root)
@@ -472,6 +483,29 @@ def gem_balance(spark: SparkSession, root: str) -> DataFrame:
     return content.gem_balance(_tables(spark, root).spendevents)
 
 
+def story_paths_before_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in which buyers went through stories before they first bought."""
+    t = _tables(spark, root)
+    folder = run_folder(spark, "story_paths_before_purchase")
+    for name, table in zip(("buyers", "minutes"), paths.stories_before_purchase(prepare.prepare_purchases(t.iaps), t.spendevents)):
+        table.write.parquet(f"{folder}/{name}")
+    return paths.story_paths(spark.read.parquet(f"{folder}/buyers"), spark.read.parquet(f"{folder}/minutes"))
+
+
+# Devices day by day -----------------------------------------------------------------
+
+def device_day_facts(spark: SparkSession, root: str) -> DataFrame:
+    """What each device did on each day, with its status at the time, written and read back."""
+    t = _tables(spark, root)
+    return _write_parquet(spark, device_days.device_day_facts(t.users, t.sessions, t.iaps, t.spendevents), "device_day_facts", "facts")
+
+
+def weekly_nonpayer_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every device that hasn't bought yet, week by week, and whether it then buys; written and read back."""
+    snapshots = device_days.nonpayer_snapshots(device_day_facts(spark, root), _tables(spark, root).users)
+    return _write_parquet(spark, snapshots, "weekly_nonpayer_snapshots", "snapshots")
+
+
 # Timing of sales and campaigns ------------------------------------------------------
 
 def conversion_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -549,6 +583,13 @@ def stream_user_rollup_merge(spark: SparkSession, root: str) -> DataFrame:
     return live_tables.read_live_user_rollup(spark, out)
 
 
+def stream_lapsed_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that lapsed, reported and corrected by the session stream."""
+    out, ckpt = _live_folders(spark, "stream_lapsed_devices")
+    streaming.live_lapsed_devices(spark, table_path(root, "sessions"), out, ckpt).awaitTermination()
+    return live_tables.read_live_lapsed_devices(spark, out)
+
+
 def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
     """Conversion status kept current by the purchase and currency streams."""
     out, ckpt = _live_folders(spark, "stream_segment_status")
@@ -561,14 +602,27 @@ def stream_segment_status(spark: SparkSession, root: str) -> DataFrame:
 
 # Models -------------------------------------------------------------------------
 
-def _propensity_model(spark: SparkSession, root: str, job: str) -> tuple[str, DataFrame, PipelineModel]:
-    """The run folder, the first-week features written there, and the model fitted on them, saved and read back."""
-    t = _tables(spark, root)
-    folder = run_folder(spark, job)
-    models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents).write.parquet(f"{folder}/first_week")
-    table = spark.read.parquet(f"{folder}/first_week")
-    models.fit_propensity(table).write().save(f"{folder}/model")
-    return folder, table, PipelineModel.load(f"{folder}/model")
+def _delivery_state(spark: SparkSession, root: str) -> str:
+    """A name for the delivery's files as they are now, by place, size and time of change; their contents aren't read."""
+    kinds = spark.conf.get(INPUT_FORMAT, "parquet")
+    files = spark.read.format("binaryFile").load([table_path(root, name, kinds) for name in RAW_SCHEMAS])
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0])
+
+
+def _saved_models(spark: SparkSession) -> str:
+    """The list of propensity models: delivery, folder and time."""
+    return f"{checkpoint_root(spark)}/playlytics/models/conversion_propensity"
+
+
+def _saved_propensity_model(spark: SparkSession, root: str) -> str | None:
+    """The run folder of the latest propensity model for the delivery, if there is one."""
+    try:
+        saved = spark.read.parquet(_saved_models(spark))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return saved.where(F.col("delivery") == _delivery_state(spark, root)).agg(F.max_by("folder", "saved_at")).first()[0]
 
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -577,7 +631,14 @@ def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     Trains on the devices that are not held out, saves the fitted pipeline
     and the held-out area under the ROC curve under the run folder, and
     returns the held-out devices with label and score."""
-    folder, table, model = _propensity_model(spark, root, "conversion_propensity")
+    t = _tables(spark, root)
+    folder = run_folder(spark, "conversion_propensity")
+    models.first_week_features(t.users, t.sessions, t.iaps, t.spendevents).write.parquet(f"{folder}/first_week")
+    table = spark.read.parquet(f"{folder}/first_week")
+    models.fit_propensity(table).write().save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")
+    saved = spark.createDataFrame([(_delivery_state(spark, root), folder)], "delivery string, folder string")
+    saved.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(_saved_models(spark))
     scored = models.score_held_out(model, table)
     scored.write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
@@ -590,11 +651,78 @@ def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
 def score_nonpaying_devices(spark: SparkSession, root: str) -> DataFrame:
     """How likely each device without a purchase is to buy on its own, to keep sales for the others.
 
-    Scores with the model of :func:`conversion_propensity`, held-out devices or
-    not.  A device without an install date has no first week, and a null score."""
+    Scores with the model that :func:`conversion_propensity` saved for the delivery, and
+    runs that job first if there is none.  A device without an install date has no first week, and a null score."""
+    folder = _saved_propensity_model(spark, root)
+    if folder is None:
+        conversion_propensity(spark, root)
+        folder = _saved_propensity_model(spark, root)
+    t = _tables(spark, root)
+    return models.score_non_payers(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/first_week"), t.users, t.iaps)
+
+
+def sale_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the devices without a purchase get a sale (``offer``), which are
+    left alone for comparison (``control``), and which are likely to buy anyway (``own``).
+
+    The devices that get the sale and the control group are also written as lists of their own."""
+    order = [F.col("score").desc_nulls_last(), F.col("udid")]
+    ranked = _write_parquet(spark, dealt_in_order(score_nonpaying_devices(spark, root), *order), "sale_audience", "ranked")
+    folder = run_folder(spark, "sale_audience")
+    models.sale_groups(numbered(ranked, *order)).write.parquet(f"{folder}/audience")
+    audience = spark.read.parquet(f"{folder}/audience")
+    for group in ("offer", "control"):
+        audience.where(F.col("sale_group") == group).select("udid").write.parquet(f"{folder}/{group}")
+    return audience
+
+
+def payer_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue to expect from each payer in the log's last three weeks, from what
+    came before, with what it did bring.
+
+    Also written are the errors of the forecast and of expecting the same as before, how well it
+    tells buyers from others, and a forecast for the three weeks after the log."""
+    folder = run_folder(spark, "payer_revenue_forecast")
+    typed = prepare.prepare_purchases(_tables(spark, root).iaps)
+    held_out = forecast.LAST_DAY - dt.timedelta(days=forecast.FORECAST_DAYS)
+    for name, until in (("tested", held_out), ("next", forecast.LAST_DAY)):
+        forecast.payer_history(typed, until).write.parquet(f"{folder}/{name}_history")
+        forecast.forecast_revenue(spark.read.parquet(f"{folder}/{name}_history")).write.parquet(f"{folder}/{name}_forecast")
+    compared = forecast.compared_with_revenue(spark.read.parquet(f"{folder}/tested_forecast"), typed, held_out)
+    compared.write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    error = lambda c: F.avg(F.pow(F.col(c) - F.col("actual_revenue"), 2)).alias(f"{c}_squared_error")
+    labelled = compared.select(F.col("forecast").alias("score"), (F.col("actual_revenue") > 0).alias("label"))
+    quality = compared.agg(error("forecast"), error("previous_revenue")).withColumn("area_under_roc", F.lit(models.area_under_roc(labelled)))
+    quality.write.parquet(f"{folder}/quality")
+    _log.info("payer_revenue_forecast: %s (in %s/quality)", spark.read.parquet(f"{folder}/quality").first(), folder)
+    return compared
+
+
+def first_purchase_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a new device buys within 30 days, by its play in the first three."""
+    t = _tables(spark, root)
+    early = forecast.early_play(t.users, t.sessions, t.iaps, t.spendevents)
+    return forecast.first_purchase_outlook(_write_parquet(spark, early, "first_purchase_outlook", "early_play"))
+
+
+# Real differences and chance ------------------------------------------------------
+
+def kpi_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion rate, ARPPU and ARPU with their 95% ranges."""
+    t = _tables(spark, root)
+    return chance.kpi_ranges(t.users, t.sessions, t.iaps)
+
+
+def unusual_conversion_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of devices by up to four attributes, and whether they convert unusually often or seldom."""
+    return chance.unusual_conversion_groups(_write_parquet(spark, _segmented(spark, root), "unusual_conversion_groups", "segmented"))
+
+
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """DAU and revenue per date with what to expect, and the days far from it."""
     t = _tables(spark, root)
-    _, table, model = _propensity_model(spark, root, "score_nonpaying_devices")
-    return models.score_non_payers(model, table, t.users, t.iaps)
+    return anomalies.unusual_days(prepare.prepare_sessions(t.sessions), prepare.prepare_purchases(t.iaps))
 
 
 def player_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from playlytics.operators.quantiles import (
     equal_width_histogram,
     approximate_quartiles,
 )
-from playlytics.operators.ranking import top_values, extreme_values, first_k_positions
+from playlytics.operators.ranking import top_values, extreme_values, first_k_positions, dealt_in_order, numbered
 from playlytics.operators.reshape import long_by_dimension, pivot_wide
 from playlytics.operators.scalars import attach_scalars
 
@@ -23,6 +23,8 @@ __all__ = [
     "top_values",
     "extreme_values",
     "first_k_positions",
+    "dealt_in_order",
+    "numbered",
     "long_by_dimension",
     "pivot_wide",
     "attach_scalars",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import parse_mdy_date
+from playlytics.operators import attach_scalars
 from playlytics.plans.distributions import segment_features
 from playlytics.plans.prepare import distinct_users, prepare_users
 
@@ -27,6 +28,10 @@ from playlytics.plans.prepare import distinct_users, prepare_users
 FIRST_WEEK_DAYS = 6
 # One device in this many is held out from training, chosen by a hash of its id.
 HOLDOUT_EVERY = 5
+# One scored device in this many is left out of a sale, as it is likeliest to buy anyway.
+OWN_BUYERS = 10
+# One device in this many of the others gets no sale, for comparison.
+CONTROL_EVERY = 10
 # Partitions of the training table, which has one row per device.
 TRAINING_PARTS = 32
 # Categorical device attributes the propensity model one-hot encodes.
@@ -192,6 +197,18 @@ def score_non_payers(model, table: DataFrame, users: DataFrame, iaps: DataFrame)
     return rest.join(scores, "udid", "left")
 
 
+def sale_groups(ranked: DataFrame) -> DataFrame:
+    """udid, score and sale_group of devices ranked by ``position``, likeliest buyer first.
+
+    ``own`` is the likeliest tenth, which gets no sale.  Of the others a random tenth is
+    ``control`` and the rest gets the ``offer``.  A hash of the id decides between
+    these two, so a device never moves from one to the other."""
+    scored = ranked.agg(F.ceil(F.count("score") / OWN_BUYERS).alias("_own"))
+    control = F.crc32(F.concat(F.lit("control:"), F.col("udid")).cast("binary")) % CONTROL_EVERY == 0
+    group = F.when(F.col("score").isNotNull() & (F.col("position") <= F.col("_own")), "own").when(control, "control").otherwise("offer")
+    return attach_scalars(ranked, scored).select("udid", "score", group.alias("sale_group"))
+
+
 def area_under_roc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``score`` against ``label``."""
     evaluator = BinaryClassificationEvaluator(

@@ -83,13 +83,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table as it is.  CSV columns are text: a missing cell is ``NA`` or
-    an empty field, and blank text is quoted.  Text may hold line breaks, so one task reads
+    """One raw table as it is.  CSV columns are text: a missing cell is ``NA``, and
+    an empty one is empty text, quoted or not.  Text may hold line breaks, so one task reads
     a CSV file; deliver large logs as folders of many files."""
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).options(multiLine="true", nullValue="NA").csv(path)
+        table = spark.read.options(**CSV_OPTIONS).options(multiLine="true").csv(path)
+        cell = lambda c: F.nullif(F.coalesce(F.col(f"`{c}`"), F.lit("")), F.lit("NA"))
+        return table.select(*(cell(c).alias(c) for c in table.columns))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

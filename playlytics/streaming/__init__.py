@@ -10,6 +10,7 @@ from playlytics.streaming.sources import stream_table
 from playlytics.streaming.live_tables import (
     live_daily_active_users,
     live_daily_revenue,
+    live_lapsed_devices,
     live_segment_status,
     live_sessions_ingest,
     live_user_rollup,
@@ -19,6 +20,7 @@ __all__ = [
     "stream_table",
     "live_daily_active_users",
     "live_daily_revenue",
+    "live_lapsed_devices",
     "live_segment_status",
     "live_sessions_ingest",
     "live_user_rollup",

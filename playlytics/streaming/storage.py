@@ -8,6 +8,8 @@ and from data that the batch doesn't change.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``rows``; the partitions they belong to are replaced, all others stay."""
+    """Write ``rows``; the partitions they belong to are replaced, all others stay.
+    Rows of one partition are brought together first, so that it gets few files; a very large one is split."""
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -43,15 +47,22 @@ class KeyedTable:
     A merge rewrites the folders that it touches.  It first writes their new
     rows to ``staged`` and notes the batch in ``staged_batch``; if the query
     stops while folders are replaced, the replayed batch finishes from there.
+
+    The number of folders is chosen when the table is made, and kept with it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path = spark, path
         self.schema = f"{schema}, bucket int"
 
-    def create(self) -> None:
+    def create(self, buckets: int) -> None:
         create_table(self.spark, f"{self.path}/rows", self.schema, ("bucket",))
         create_table(self.spark, f"{self.path}/staged_batch", "batch_id long")
+        self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("ignore").parquet(f"{self.path}/folders")
+
+    @cached_property
+    def buckets(self) -> int:
+        return self.spark.read.parquet(f"{self.path}/folders").first()["buckets"]
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/rows", self.schema)
@@ -74,4 +85,4 @@ class KeyedTable:
         finally:
             new.unpersist()
         merged = read_table(self.spark, f"{self.path}/staged", self.schema)
-        replace_partitions(merged.repartition("bucket"), f"{self.path}/rows", ["bucket"])
+        replace_partitions(merged, f"{self.path}/rows", ["bucket"])

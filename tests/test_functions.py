@@ -33,6 +33,8 @@ DATES = [
     ("00/00/00", None),
     ("2016-03-07", None),
     ("NA", None),
+    ("3/7/16\n", None),
+    ("3/7/16 12:30\n", None),
     ("", None),
     (" 3/7/16", None),
     (None, None),
@@ -49,6 +51,8 @@ TIMESTAMPS = [
     ("3/7/16", None),
     ("2016-03-07 09:05", None),
     ("NA", None),
+    ("3/7/16\n", None),
+    ("3/7/16 12:30\n", None),
     (None, None),
 ]
 

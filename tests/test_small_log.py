@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlytics import jobs
-from playlytics.operators import box_statistics, equal_width_histogram, exact_quartiles
-from playlytics.plans import content, retention
+from playlytics.operators import box_statistics, dealt_in_order, equal_width_histogram, exact_quartiles, numbered
+from playlytics.plans import content, models, retention
 from playlytics.sources import write_csv
+from playlytics.sources.tables import read_table
 from tests.conftest import duck, rows_of_spark
 
 USERS = "udid string, install_date string, lang string, country string, hw_ver string, os_ver string"
@@ -120,8 +121,7 @@ def test_profiles_show_the_delivery_as_it_is(spark, log, tmp_path):
 def test_csv_deliveries_give_the_same_results(spark, small_dir, tmp_path):
     for name in ("users", "sessions", "iaps", "spendevents"):
         df = spark.read.parquet(f"{small_dir}/{name}.parquet")
-        # This export writes missing device ids as NA.
-        write_csv(df.fillna("NA", ["udid"]), f"{tmp_path}/{name}.csv")
+        write_csv(df.fillna("NA"), f"{tmp_path}/{name}.csv")
     for job in (jobs.daily_active_users, jobs.prepare_users):
         expected = rows_of_spark(job(spark, small_dir))
         spark.conf.set(jobs.INPUT_FORMAT, "csv")
@@ -166,3 +166,22 @@ def test_a_device_with_most_events_is_split(spark, tmp_path):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_blank_csv_cells_are_empty_text(spark, tmp_path):
+    (tmp_path / "users.csv").write_text('udid,install_date,lang,country,hw_ver,os_ver\nd1,3/1/16,,US,"","NA"\nNA,NA,en,"a\nb",x,NA\n')
+    rows = read_table(spark, f"{tmp_path}/users.csv", "users", "csv").collect()
+    assert sorted(map(tuple, rows), key=repr) == [("d1", "3/1/16", "", "US", "", None), (None, None, "en", "a\nb", "x", None)]
+
+
+def test_sale_groups_follow_the_scores_and_the_id(spark):
+    scores = spark.createDataFrame([(f"d{i}", None if i % 4 == 0 else (i % 50) / 50) for i in range(20_000)], "udid string, score double")
+    order = [F.col("score").desc_nulls_last(), F.col("udid")]
+    groups = lambda rows: {r["udid"]: r["sale_group"] for r in models.sale_groups(numbered(dealt_in_order(rows, *order), *order)).collect()}
+    found = groups(scores)
+    own = {u for u, g in found.items() if g == "own"}
+    assert len(own) == 1500 and min(int(u[1:]) % 50 for u in own) >= 44
+    others = [g for g in found.values() if g != "own"]
+    assert 0.09 < others.count("control") / len(others) < 0.11
+    changed = groups(scores.withColumn("score", 1 - F.col("score")))
+    assert all(changed[u] in (g, "own") for u, g in found.items() if g != "own")
