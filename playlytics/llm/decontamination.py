@@ -171,6 +171,29 @@ def _filter(windows: DataFrame, how: Contamination) -> np.ndarray:
     return out.reshape(-1)
 
 
+def _telltales(items: DataFrame, found: DataFrame, how: Contamination) -> DataFrame:
+    """The windows (item_id, window) of which every reportable match has at least one.
+
+    These are an item's windows that are rarest in the documents: as many as there
+    can be besides those that a document needn't have, and the rarest
+    of every stretch that an excerpt must cover.  So phrases that many documents and items share bring no pair together."""
+    often = found.groupBy("window").agg(F.count("*").alias("n"))
+    places = items.join(often, "window", "left").select("item_id", "part", "telling", "item_position", F.coalesce("n", F.lit(0)).alias("n"))
+    parts = places.groupBy("item_id", "part").agg(F.max("telling").alias("telling"), F.sum("n").alias("n"))
+
+    def rarest(rows: DataFrame) -> DataFrame:
+        item = Window.partitionBy("item_id")
+        ranked = rows.withColumns({"rank": F.row_number().over(item.orderBy("n", "part")), "parts": F.count("*").over(item)})
+        needed = F.greatest(F.ceil(how.coverage * F.col("parts") - 1e-9), F.lit(1))
+        return ranked.where(F.col("rank") <= F.col("parts") - needed + 1).select("item_id", "part")
+
+    # Half of an excerpt's windows always hold a whole stretch of this length.
+    stretch = max(1, (how.excerpt_words - how.window + 2) // 2)
+    in_stretch = places.groupBy("item_id", F.floor(F.col("item_position") / stretch)).agg(F.min_by("part", F.struct("n", "part")).alias("part"))
+    chosen = rarest(parts).union(rarest(parts.where("telling"))).union(in_stretch.select("item_id", "part")).distinct()
+    return items.join(chosen, ["item_id", "part"]).select("item_id", "window").distinct()
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination = Contamination()) -> DataFrame:
     """(doc_id, item_id, coverage, consistency) for every document that holds a
     benchmark item or a long excerpt of one; clean documents have no row.
@@ -187,7 +210,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Contamination
     part, telling_part = F.col("part"), F.when(F.col("telling"), F.col("part"))
     sizes = items.groupBy("item_id").agg(F.countDistinct(part).alias("windows"), F.countDistinct(telling_part).alias("telling_windows"))
     pairs = F.transform("slots", lambda s: F.struct(s["value"].alias("theirs"), F.get("values", s["at"]).alias("ours")))
-    matches = found.join(items, "window").select(
+    pairs_to_test = written(found.join(_telltales(items, found, how), "window").select("doc_id", "item_id").distinct(), "decontamination")
+    matches = found.join(pairs_to_test.join(items, "item_id"), ["doc_id", "window"]).select(
         "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "item_position", "words", "part", "telling", pairs.alias("pairs")
     )
     # Words of a copy keep their distance to the item's, so its matches share a shift and follow each other.

@@ -7,8 +7,8 @@ shingles reaches a threshold; linked documents form groups, and the smallest
 1. Documents with the same shingle set form a class, and only one document of
    each class is compared.  A MinHash signature, cut into bands, brings
    similar classes into common buckets.  Buckets with the same members count once.
-2. The members of a bucket meet in one task.  Each is compared with those it
-   isn't connected to yet: the signatures batch by batch, giving up a pair as
+2. The members of a bucket meet in one task.  Each is compared with those that share one of
+   its rare shingles and that it isn't connected to yet: the signatures batch by batch, giving up a pair as
    soon as the posterior probability that it reaches the threshold falls below
    the chosen miss probability; survivors are verified on the full sets.
    A bucket yields at most one link per member, not all pairs.
@@ -38,7 +38,7 @@ from playlytics.llm.words import WHITE_SPACE, blocks, mixed, n_grams, split_word
 class NearDuplicates:
     """Parameters: shingle length in words, similarity (intersection over
     union, in hundredths), bands and rows of the signature, hashes compared at
-    a time, probability of giving up a linked pair, and shingles per tile."""
+    a time, probability of giving up a linked pair, shingles and members per tile, and members that all tiles of a bucket share."""
 
     shingle_words: int = 5
     similarity: int = 75
@@ -47,6 +47,7 @@ class NearDuplicates:
     batch: int = 32
     miss: float = 1e-4
     tile_shingles: int = 4_000_000
+    tile_members: int = 50_000
     shared_members: int = 32
 
 
@@ -90,15 +91,60 @@ def least_matches(batch: int, total: int, similarity: float, miss: float) -> lis
     return out
 
 
+#: In buckets up to this size every two members are compared.
+FEW_MEMBERS = 32
+
+
+class RareShingles:
+    """Finds the members of a bucket that can be linked, by their rarest shingles.
+
+    Members are in ascending order of size.  Order the shingles of each from the
+    rarest in the bucket to the most common one.  Two linked sets have so many in common that
+    the first common one stands near the start of both.  So pages that share
+    a template but too little else never meet, however many there are."""
+
+    def __init__(self, sets: list[np.ndarray], similarity: int):
+        size = np.array([len(s) for s in sets])
+        _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        member = np.repeat(np.arange(len(sets)), size)
+        order = np.lexsort((shingle, count[shingle], member))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+        ceil = lambda a, b: -(-a // b)
+        # A linked set has at least ``similarity`` of the shingles of the larger one, and more of those of the smaller one.
+        looked_up = place < np.repeat(size - ceil(similarity * size, 100) + 1, size)
+        entered = place < np.repeat(size - ceil(2 * similarity * size, 100 + similarity) + 1, size)
+        self.shingle, self.bounds = shingle[order][looked_up], np.concatenate([[0], np.cumsum(np.bincount(member[looked_up], minlength=len(sets)))])
+        index = np.argsort(shingle[order][entered], kind="stable")
+        self.member = member[entered][index]
+        self.starts = np.searchsorted(shingle[order][entered][index], np.arange(len(count) + 1))
+
+    def before(self, i: int) -> np.ndarray:
+        """The earlier members that can be linked with member ``i``."""
+        wanted = self.shingle[self.bounds[i] : self.bounds[i + 1]]
+        start, end = self.starts[wanted], self.starts[wanted + 1]
+        if (end - start).sum() > 4 * i:
+            return np.arange(i)
+        found = [self.member[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        found = np.unique(np.concatenate(found))
+        return found[: np.searchsorted(found, i)]
+
+
 def links_within(ids: np.ndarray, sets: list[np.ndarray], p: NearDuplicates) -> list[tuple[int, int]]:
     """(id, smallest id) of every member of one bucket that is connected to another."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, sets = ids[order], [sets[i] for i in order]
     count, size = len(ids), np.array([len(s) for s in sets])
-    sketches = np.stack([signature(s, p.bands * p.rows) for s in sets])
+    sketches, sketched = np.empty((count, p.bands * p.rows), np.uint32), np.zeros(count, bool)
     least = least_matches(p.batch, sketches.shape[1], p.similarity / 100, p.miss)
-    group = np.arange(count)
-    for i in range(count - 1):
-        rest = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
-        rest = rest[100 * np.minimum(size[rest], size[i]) >= p.similarity * np.maximum(size[rest], size[i])]
+    group, rare = np.arange(count), RareShingles(sets, p.similarity) if count > FEW_MEMBERS else None
+    for i in range(1, count):
+        rest = rare.before(i) if rare else np.arange(i)
+        rest = rest[group[rest] != group[i]]
+        rest = rest[100 * size[rest] >= p.similarity * size[i]]
+        if not len(rest):
+            continue
+        for j in (*rest[~sketched[rest]].tolist(), i):
+            sketches[j], sketched[j] = signature(sets[j], sketches.shape[1]), True
         matches = np.zeros(len(rest), np.int64)
         for k, needed in enumerate(least):
             part = slice(k * p.batch, (k + 1) * p.batch)
@@ -201,7 +247,7 @@ def _buckets(classes: DataFrame, p: NearDuplicates) -> tuple[DataFrame, DataFram
         )
         .where("n > 1")
         .groupBy("n", "first", "last", "who")
-        .agg(F.min("key").alias("key"), F.ceil(F.first("w") / p.tile_shingles).alias("tiles"))
+        .agg(F.min("key").alias("key"), F.ceil(F.greatest(F.first("w") / p.tile_shingles, F.col("n") / p.tile_members)).alias("tiles"))
         .select("key", "n", "tiles")
     )
     return members, buckets

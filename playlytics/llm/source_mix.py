@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 from playlytics.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Primes to stride through a source's blocks; one that doesn't divide their number visits each once.
-STRIDES = (15485863, 32452843, 49979687)
 
 
 @dataclass(frozen=True)
 class Mix:
     """Parameters: the sources' weights, repeating in the order of their
     names; output size as a share of all words; how often a source may be used;
-    words per block; slots per output shard; rows per group when positions are
-    summed up; and a seed."""
+    words per block; slots per output shard; rows per group when documents or
+    blocks are numbered; and a seed."""
 
     weights: Sequence[int] = (5, 2, 1)
     share: float = 1.5
@@ -45,6 +43,11 @@ def _source_key(source: Column) -> Column:
     return F.when(source.isNull(), "-").otherwise(F.concat(F.lit("+"), source))
 
 
+def _row() -> Column:
+    """Tells different documents apart."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source, its key, the number of words, and ``row``, which tells different rows apart."""
     return docs.select(
@@ -52,7 +55,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
         "source",
         _source_key(F.col("source")).alias("key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", "source", "text").alias("row"),
+        _row().alias("row"),
     )
 
 
@@ -90,36 +93,40 @@ def block_slots(targets: DataFrame, mix: Mix) -> DataFrame:
     """One row per slot of the output: shard, place in it, source key, use (0
     for the first time through the source), block, and the words taken from its start.
 
-    The last block of a source may be short; it comes last in each use, so the
+    A use of a source goes through its full blocks in the order of a hash that depends on the
+    seed.  Blocks are dealt into groups by that hash and numbered within each, so no task orders all blocks
+    of a large source.  A short last block comes last in each use, so the
     words before a slot are a multiple of the block length.
     """
-    length = F.lit(mix.block_words)
+    length, most = F.lit(mix.block_words), F.lit(mix.group_rows)
     use = targets.withColumn("use", F.explode(F.sequence(F.lit(0), F.lit(mix.most_uses - 1))))
     rest = F.round("target").cast("long") - F.col("use") * F.col("source_size")
     use = use.withColumn("words", F.least(rest, "source_size")).where("words > 0")
-    use = use.withColumn("slots", F.ceil(F.col("words") / length)).withColumn("full", F.floor(F.col("source_size") / length))
-    # Two steps, so that no task makes all slots of a large source.
-    part = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / mix.shard_slots)))
-    parts = use.withColumn("part", part).repartition("key", "use", "part")
-    first = F.col("part") * mix.shard_slots
-    slots = parts.withColumn(
-        "slot", F.explode(F.sequence(first, F.least(first + mix.shard_slots, F.col("slots")) - 1))
-    )
-    stride = F.lit(STRIDES[-1])
-    for prime in STRIDES[:-1]:
-        stride = F.when(F.col("full") % prime != 0, prime).otherwise(stride)
-    shift = F.pmod(F.xxhash64("key", "use", F.lit(mix.seed)), F.greatest("full", F.lit(1)))
-    block = F.when(F.col("slot") < F.col("full"), (F.col("slot") * stride + shift) % F.col("full")).otherwise(F.col("full"))
-    draw = F.xxhash64("key", "use", "slot", F.lit(mix.seed))
+    use = use.withColumns({"blocks": F.ceil(F.col("source_size") / length), "full": F.floor(F.col("source_size") / length)})
+    # Two steps, so that no task makes all blocks of a large source.
+    parts = use.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("blocks") - 1) / most)))).repartition("key", "use", "part")
+    first = F.col("part") * most
+    blocks = parts.withColumn("block", F.explode(F.sequence(first, F.least(first + most, F.col("blocks")) - 1)))
+    draw = F.xxhash64("key", "use", "block", F.lit(mix.seed))
+    # The hash as a share of its range, so that groups follow each other in its order.
+    group = F.floor((draw / F.lit(2.0**64) + 0.5) * (F.floor(F.col("full") / most) + 1))
+    blocks = blocks.withColumns({"draw": draw, "group": F.when(F.col("block") == F.col("full"), F.lit(-1)).otherwise(group)})
+    blocks = written(blocks.select("key", "use", "block", "full", "words", "draw", "group"), "source_mix")
+    earlier = F.sum("n").over(Window.partitionBy("key", "use").orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
+    groups = blocks.where("group >= 0").groupBy("key", "use", "group").agg(F.count("*").alias("n")).select("key", "use", "group", F.coalesce(earlier, F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("key", "use", "group").orderBy("draw", "block")) - 1
+    slots = blocks.withColumn("within", within).join(groups, ["key", "use", "group"], "left")
+    slots = slots.withColumn("slot", F.when(F.col("group") < 0, F.col("full")).otherwise(F.col("before") + F.col("within")))
     shards = targets.agg(F.ceil(F.sum("target") / (mix.block_words * mix.shard_slots)).alias("shards"))
+    place = F.xxhash64("draw", F.lit(1))
     return slots.join(F.broadcast(shards)).select(
-        F.pmod(draw, "shards").alias("shard"),
-        draw.alias("place"),
+        F.pmod(place, "shards").alias("shard"),
+        place.alias("place"),
         "key",
         "use",
-        block.alias("block"),
+        "block",
         F.least(length, F.col("words") - F.col("slot") * length).alias("taken"),
-    )
+    ).where("taken > 0")
 
 
 def _positions(sizes: DataFrame, mix: Mix) -> DataFrame:
@@ -175,22 +182,30 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame
     return found.join(targets, "key"), ranges
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """One row for each of a row's ``ranges`` (low, high), with the words of ``text``
-    in it and the white space before them; a range of all words keeps the text as it is."""
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column, ``doc``, so that no other column gets in its way."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), _row().alias("row"))
+
+
+def _cut(packed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``doc``, ``range`` and ``text`` for each of the ``ranges`` (low, high) of a
+    row: its words from one to the other, with the white space before them.  A range of all words keeps the text as it is."""
+    rows = packed.join(ranges, "row")
     # The array of one element holds the split text, so that it is split once and not for each range.
-    words = F.array(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)))
+    whole = F.col("doc")["text"]
+    words = F.array(F.regexp_extract_all(whole, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)))
     part = lambda w, r: F.array_join(F.slice(w, (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")), "")
-    text = lambda w, r: F.when(F.size(w) == r["high"] - r["low"], F.col("text")).otherwise(part(w, r))
+    text = lambda w, r: F.when(F.size(w) == r["high"] - r["low"], whole).otherwise(part(w, r))
     cut = F.transform(words, lambda w: F.transform("ranges", lambda r: F.struct(r.alias("range"), text(w, r).alias("text"))))[0]
-    return rows.withColumn("cut", F.explode(cut)).withColumns({"range": F.col("cut.range"), "text": F.col("cut.text")})
+    return rows.select("doc", F.explode(cut).alias("cut")).select("doc", "cut.range", "cut.text")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix as documents, with the columns of ``docs``: one row for each run
     of consecutive words that a use of a document takes, with the white space
     before them.  Words on either side of a gap are never joined.  A document taken
-    whole keeps its text as it is; one that isn't taken is left out."""
+    whole keeps its text as it is; one that isn't taken is left out.  Other columns than
+    text and n_chars stay as they are, whatever their names."""
     _, ranges = mix_sources(docs, mix)
     ranges = ranges.groupBy("row", "start", "use").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
     # A run begins where no range ends and ends where none begins.
@@ -199,7 +214,24 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     runs = ranges.select("row", "start", "use", F.arrays_zip(begins["low"].alias("low"), ends["high"].alias("high")).alias("ranges"))
     # Rows that are equal throughout share the ranges of one of them.
     one = runs.groupBy("row", "use").agg(F.min(F.struct("start", "ranges")).alias("r")).select("row", "r.ranges")
-    rows = _cut(docs.withColumn("row", F.xxhash64("doc_id", "source", "text")).join(one, "row"))
+    rows = _cut(_packed(docs), one)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+
+
+def mixed_shards(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """The mix as blocks of text in output shards: shard, place (the block's order
+    in the shard), source, words and text.
+
+    A shard holds blocks of all sources, as many of each as a multinomial draw gives.  Pieces
+    of different documents within a block are joined by an empty line."""
+    _, ranges = mix_sources(docs, mix)
+    piece = F.struct("low", "high", "start", "shard", "place", "use")
+    # Rows that are equal throughout have all their ranges in one.
+    rows = _cut(_packed(docs.select("doc_id", "source", "text")).dropDuplicates(["row"]), ranges.groupBy("row").agg(F.sort_array(F.collect_list(piece)).alias("ranges")))
+    pieces = rows.select(F.col("doc")["source"].alias("source"), "range.*", "text")
+    return pieces.groupBy("shard", "place", "use", "source").agg(
+        F.sum(F.col("high") - F.col("low")).alias("words"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "low", "text"))), lambda p: p["text"]), "\n\n").alias("text")
+    ).drop("use")

@@ -10,21 +10,24 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from playlytics.llm import pii, quality, token_store, toxicity
+from playlytics.llm import decontamination, pii, quality, token_store, toxicity
 from playlytics.llm.decontamination import find_contamination
 from playlytics.llm.exact_dedup import exact_duplicates
 from playlytics.llm.license_scan import scan_licenses
 from playlytics.llm.near_dedup import NearDuplicates, near_duplicates
 from playlytics.llm.pii_examples import labelled_lines
 from playlytics.llm.queries import tokenizer_definition
-from playlytics.llm.source_mix import Mix, mix_sources, mixed_documents
+from playlytics.llm.source_mix import Mix, mix_sources, mixed_documents, mixed_shards
 from playlytics.llm.tables import connected_components
-from playlytics.llm.url_filter import judge_urls, mine_rules
+from playlytics.llm.url_filter import RuleMining, judge_urls, mine_rules
 
 KIND = "doc_id long, text string, lang string, source string, n_chars long, digest string, key int"
 
@@ -190,6 +193,37 @@ def test_source_mix(spark):
     assert mix_sources(table(spark, []))[0].count() == 0
 
 
+def test_source_mix_leaves_other_columns_alone(spark):
+    names = ["row", "ranges", "range", "cut", "doc", "key", "start", "use", "a.b", "shard"]
+    docs = table(spark, [" ".join(words(i, 300)) for i in range(30)]).drop("key")
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.col("doc_id") * 100 + i)
+    mixed = mixed_documents(docs, Mix(block_words=64))
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert rows and all(r[name] == r["doc_id"] * 100 + i for r in rows for i, name in enumerate(names))
+
+
+def test_source_mix_deals_blocks_into_shards(spark):
+    """Every block is used once before any is used again, each shard has its share of every source, and another seed gives another order."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(320)) for i in range(300)]
+    docs = table(spark, [*texts, texts[0]]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3)).withColumn("text", F.when(F.col("doc_id") == 300, None).otherwise(F.col("text")))
+    mix = Mix(weights=(3, 2, 1), block_words=16, shard_slots=1500, group_rows=200)
+    shards = mixed_shards(docs, mix).collect()
+    assert all(len(r["text"].split()) == r["words"] <= 16 for r in shards)
+    used = Counter(w for r in shards for w in r["text"].split())
+    for s, (target, uses) in enumerate([(64_000, (2, 2)), (53_333, (1, 2)), (26_667, (0, 1))]):
+        times = [used[f"w{i}x{k}"] for i in range(s, 300, 3) for k in range(320)]
+        assert abs(sum(times) - target) <= 1 and (min(times), max(times)) == uses
+    sizes = Counter((r["shard"], r["source"]) for r in shards)
+    count = len({r["shard"] for r in shards})
+    assert count == 6
+    for s, total in enumerate((4000, 3333, 1667)):
+        assert all(abs(sizes[k, f"s{s}"] - total / count) < 5 * (total / count) ** 0.5 for k in range(count))
+    taken = lambda seed: {r["text"] for r in mixed_shards(docs, replace(mix, seed=seed)).where("source = 's2'").collect()}
+    assert taken(1) == {r["text"] for r in shards if r["source"] == "s2"} != taken(2)
+
+
 def test_source_mix_joins_no_words_across_a_gap(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(3000)) for i in range(6)]
     mixed = mixed_documents(table(spark, texts), Mix(block_words=64)).collect()
@@ -289,6 +323,87 @@ def test_a_rare_url_rule_stays_beside_many_frequent_ones(spark):
     assert mine_rules(labelled).where("tokens = array('path:rare')").count() == 1
 
 
+@pytest.mark.parametrize("most_items", [12, 0])
+def test_mined_url_rules_equal_counting(spark, most_items):
+    """With FP-growth and with direct counts; tokens p0 to p39 are a shared path, and x and y always go together."""
+    rng, rows = random.Random(3), []
+    for i in range(400):
+        tokens = [t for t in "abcde" if rng.random() < 0.4] + ([f"p{k}" for k in range(40)] if i % 3 == 0 else []) + (["x", "y"] if i % 4 == 0 else [])
+        rows.append((tokens, "block" if ("a" in tokens and "b" in tokens) or (i % 4 == 0 and rng.random() < 0.9) else "allow"))
+    how = RuleMining(support=0.05, confidence=0.7, most_items=most_items)
+    found = {(tuple(r["tokens"]), r["verdict"]): (r["confidence"], r["support"]) for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), how).collect()}
+    known = {}
+    for n in (1, 2, 3):
+        for combo in combinations(["a", "b", "c", "d", "e", "p0", "x"], n):
+            verdicts = [v for tokens, v in rows if set(combo) <= set(tokens)]
+            for v in ("allow", "block"):
+                if verdicts.count(v) >= 20 and verdicts.count(v) >= 0.7 * len(verdicts):
+                    known[combo, v] = (verdicts.count(v) / len(verdicts), verdicts.count(v) / 400)
+    kept = {k: x for k, x in known.items() if not any(known.get((part, k[1]), (0,))[0] >= x[0] for part in combinations(k[0], len(k[0]) - 1))}
+    assert set(found) == set(kept)
+    assert all(found[k] == pytest.approx(kept[k]) for k in kept)
+
+
+def test_any_token_of_a_shared_path_stands_for_it(spark):
+    path = "/".join(f"part{i}x" for i in range(40))
+    urls = [f"http://a{i}.net/{path}/{i}" for i in range(50)] + [f"http://b.example.com/de/{i}" for i in range(50)] + ["http://c.org/part7x", "http://c.org/other"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in found if r["page_id"] >= 100} == {100: "block", 101: "allow"}
+
+
+def test_template_pages_below_the_threshold_stay_apart(spark):
+    """Pages of one template that differ in a word share buckets, but only some are near enough to be linked."""
+    start, end = words(1, 12), words(2, 12)
+    texts = [" ".join([*start, f"value{i}", *end]) for i in range(20_000)]
+    texts += [" ".join([*words(3, 60), f"value{i}"]) for i in range(300)]
+    found = near_duplicates(table(spark, texts), NearDuplicates(tile_members=4000)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: min(i, 20_000) for i in range(len(texts))}
+
+
+def test_contamination_joins_no_pairs_by_common_phrases(spark, monkeypatch):
+    """All documents and items share an opening; each item is in one document."""
+    opening = "Which of the following statements is true about the"
+    items = [f"{opening} {' '.join(words(i, 14))}?" for i in range(300)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{' '.join(words(1000 + i, 40))}. {items[i] if i % 3 == 0 else opening + ' ' + ' '.join(words(5000 + i, 9))}" for i in range(300)]
+    sizes = {}
+    keep = decontamination.written
+    monkeypatch.setattr(decontamination, "written", lambda df, name: sizes.setdefault(len(sizes), keep(df, name)))
+    found = {(r["doc_id"], r["item_id"]) for r in find_contamination(table(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(0, 300, 3)}
+    assert all(df.count() < 30 * 300 for df in sizes.values())
+
+
+def contaminated(texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    """Documents with half of an item's windows, or a run of 50 of its words, by comparing all."""
+    out = set()
+    grams = lambda w: [tuple(w[i : i + 8]) for i in range(len(w) - 7)]
+    for j, item in enumerate(items):
+        windows = grams(item.split())
+        for i, text in enumerate(texts):
+            have, run, best = set(grams(text.split())), 0, 0
+            for w in windows:
+                run = run + 1 if w in have else 0
+                best = max(best, run)
+            if len({*windows} & have) >= 0.5 * len({*windows}) or best + 7 >= 50:
+                out.add((i, j))
+    return out
+
+
+def test_contamination_equals_brute_force(spark):
+    rng = random.Random(12)
+    phrases = [words(100 + i, 12) for i in range(12)]
+    items = [[w for _ in range(rng.randint(2, 14)) for w in rng.choice([rng.choice(phrases), words(rng.random(), 12)])] for _ in range(60)]
+    texts = []
+    for _ in range(200):
+        item = rng.choice(items)
+        low = rng.randrange(len(item))
+        texts.append(" ".join([*words(rng.random(), 20), *item[low : low + rng.randint(5, 120)], *rng.choice(phrases), *words(rng.random(), 20)]))
+    items = [" ".join(i) for i in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_contamination(table(spark, texts), benchmark).collect()} == contaminated(texts, items)
+
+
 def test_contamination_finds_changed_values_and_spares_others(spark):
     question = "On Monday the baker Carla sold 48 loaves to the old miller, and then she sold half as many loaves again for 3 euros. How many loaves did Carla sell in all?"
     changed = question.replace("Carla", "Petra").replace("48", "96").replace("3 euros", "7 dollars")
