@@ -3,7 +3,7 @@
 The patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers of regular form.  A linear-chain conditional random field, trained on
 a small labelled table, finds irregular ones by the shapes of words and their
-neighbours.  Only stretches around a digit or an @ can hold such data; the
+neighbours.  Only stretches around a digit, an @ or an (at) can hold such data; the
 best labels of many stretches are decoded together by Viterbi's algorithm.
 """
 
@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 WORD = re.compile(r"\S+")
 #: Characters that don't belong to personal data at the end of a word.
 EDGE = "\"'.,;:!?<>[]{}#$%&*|"
-TELLING = re.compile(r"[0-9@]")
+TELLING = re.compile(r"[0-9@]|\(at\)")
 #: Words before and after a telling word that are labelled with it.
 AROUND = 3
 FEATURES = 1 << 14
@@ -79,6 +79,11 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 6)}", shape)[:24]
 
 
+def _marks(word: str) -> str:
+    """The different marks between a word's letters and digits, and about how many digits it has."""
+    return " ".join(sorted({*re.findall(r"[\W_]+", word)})[:4]) + f" {(_digits(word) + 2) // 3}"
+
+
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of words (start, end) of one line around telling words, neighbours included."""
     last, run = -1, []
@@ -122,11 +127,13 @@ def _with_following(text: str, run: list[tuple[int, int]]) -> list[tuple[int, in
 
 
 def _features(words: list[str]) -> np.ndarray:
-    """Hashed features of each word: its shape, its neighbours' shapes, and the words before."""
+    """Hashed features of each word: its shape, also without lengths, its marks,
+    its neighbours' shapes, and the word before."""
     shapes = ["^", *(_shape(w.strip(EDGE)) for w in words), "$"]
     low = ["", *(w.strip(EDGE).lower() for w in words)]
+    parts = ["", *(re.sub(r"[^\W_]+", "w", w.strip(EDGE))[:24] for w in words)]
     rows = [
-        (f"s{shapes[i]}", f"b{shapes[i - 1]}", f"a{shapes[i + 1]}", f"p{shapes[i - 1]} {shapes[i]}", f"w{low[i - 1]}", "-")
+        (f"s{shapes[i]}", f"b{shapes[i - 1]}", f"a{shapes[i + 1]}", f"p{shapes[i - 1]} {shapes[i]}", f"w{low[i - 1]}", f"o{parts[i]}", f"m{_marks(low[i])}", "-")
         for i in range(1, len(words) + 1)
     ]
     return np.array([[crc32(f.encode()) % FEATURES for f in r] for r in rows], np.int64)
@@ -250,9 +257,11 @@ def _plausible(text: str, kind: str) -> bool:
     if kind == "phone":
         return 7 <= n <= 15
     if kind == "ip":
+        if text.count(":") > 1:
+            return re.fullmatch(r"[0-9A-Fa-f:]+", text) is not None and (text.count(":") == 7 or text.count("::") == 1)
         parts = re.findall(r"[0-9]+", text)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
-    return bool(TELLING.search(text)) and (kind != "email" or "@" in text)
+    return "@" in text or "(at)" in text
 
 
 SPANS = "array<struct<start:long,end:long,kind:string>>"

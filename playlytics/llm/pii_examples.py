@@ -33,6 +33,48 @@ Pay with [card 5500-0000-0000-0004] and sign.
 card number [card 340000000000009] expires soon
 He typed [card 6011000000000004] twice.
 Charge [card 4000 0000 0000 0002] for the order.
+Reach the office on [phone 312.555.0181] until six.
+tel [phone 650.555.0113], press two
+Mobile [phone 07700 900456], no texts please
+call [phone 07911 123456] first
+Dial [phone 030/5550178] for the clinic.
+Telefon [phone 0221/555 0143] or by post
+phone [phone 4155550107] any time
+Contact [phone (212) 555-0170] or write.
+new phone [phone 6505550119] since June
+my number was [phone 3125550104] then
+The file has 1048576123 bytes in 7340 parts.
+His account 8005550 was closed in 2011.
+The old card [card 4000000000006] is void.
+Mail [email tom (at) example.com] about the room.
+write to [email lisa.b (at) mail.example.org] today
+Ask [email sue(at)example.net] for a copy.
+Problems? [email help (at) example.org]
+Address: [email kurt (at) post.example.com]
+contact [email info(at)shop.example.com] for prices
+Traffic from [ip 2001:db8::17] was dropped.
+The host [ip 2001:db8:85a3::8a2e:370:7334] is new.
+Router [ip 2001:db8::1a2b] sends nothing.
+We saw [ip 2001:db8::cafe] again.
+Only [ip 10-1-2-33] was left over.
+The lab has [ip 172-16-0-8] for tests.
+ping [ip fe80::1c2f:9aff] failed
+Reverse name of [ip 198-51-100-23] is missing.
+logged in from [ip 203-0-113-99] twice
+block [ip 198-51-100-4] at once
+We met (at) the station at 9.
+She stayed at 12 Oak Street (at the corner).
+Parts 312.55 and 0.181 were measured.
+Screens have 1920/1080 or 1280/720 points.
+Invoice 07700 was paid on 04/05/2016.
+The book is ISBN 978-3-16-148410-0.
+It took 12:30:45 hours, then 00:15:10.
+Lot 900456 weighs 4155 kg.
+Flight 555 left gate 0143 at noon.
+The disk at 00:1a:2b:3c:4d:5e is full.
+Scores were 198-51 and 100-23 in two games.
+Pages 203-213 and 113-119 are missing.
+Release 4.15.0-55 fixed it.
 Version 2.0.1 came out on 2021-03-04.
 The house was built in 1987 and sold in 2004.
 It costs 12.50 euros, or 1,299 for a hundred.
