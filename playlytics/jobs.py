@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators import dealt_in_order, numbered
-from playlytics.plans import active_ranges, anomalies, chance, device_days, forecast, paths
+from playlytics.plans import active_ranges, anomalies, chance, device_days, forecast, lockstep, paths
 from playlytics.plans import content, distributions, engagement, features, monetization, prepare, quality
 from playlytics.plans import models, retention, segments, timing
 from playlytics import streaming
@@ -706,6 +706,15 @@ def first_purchase_outlook(spark: SparkSession, root: str) -> DataFrame:
     return forecast.first_purchase_outlook(_write_parquet(spark, early, "first_purchase_outlook", "early_play"))
 
 
+def lockstep_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that play at the same hours as others, such as emulator farms."""
+    written = lambda df: _write_parquet(spark, df, "lockstep_devices", "table")
+    hours = written(lockstep.active_hours(prepare.prepare_sessions(_tables(spark, root).sessions)))
+    weights = written(lockstep.weighted_hours(hours))
+    found = written(lockstep.profiles(hours, weights))
+    return lockstep.farms(found, lockstep.linked_profiles(found, weights), hours, written)
+
+
 # Real differences and chance ------------------------------------------------------
 
 def kpi_ranges(spark: SparkSession, root: str) -> DataFrame:
