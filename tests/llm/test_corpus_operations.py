@@ -22,7 +22,7 @@ from playlytics.llm import decontamination, pii, quality, token_store, toxicity
 from playlytics.llm.decontamination import find_contamination
 from playlytics.llm.exact_dedup import exact_duplicates
 from playlytics.llm.license_scan import scan_licenses
-from playlytics.llm.near_dedup import NearDuplicates, near_duplicates
+from playlytics.llm.near_dedup import NearDuplicates, RareShingles, links_within, near_duplicates
 from playlytics.llm.pii_examples import labelled_lines
 from playlytics.llm.queries import tokenizer_definition
 from playlytics.llm.source_mix import Mix, mix_sources, mixed_documents, mixed_shards
@@ -351,6 +351,35 @@ def test_any_token_of_a_shared_path_stands_for_it(spark):
     assert {r["page_id"]: r["verdict"] for r in found if r["page_id"] >= 100} == {100: "block", 101: "allow"}
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_rare_shingles_lose_no_link(seed):
+    """Sets of very different sizes around a few cores, many pairs of them close to the threshold."""
+    rng = np.random.default_rng(seed)
+    cores = [rng.integers(0, 2**62, rng.integers(8, 120)).astype(np.uint64) for _ in range(12)]
+    sets = []
+    for _ in range(400):
+        core = cores[rng.integers(len(cores))]
+        kept = core[rng.random(len(core)) < rng.uniform(0.8, 1)]
+        sets.append(np.unique(np.concatenate([kept, rng.integers(0, 2**62, rng.integers(0, 2 + len(core) // 5)).astype(np.uint64), core[:1]])))
+    rare = RareShingles(sorted(sets, key=len), 75)
+    ordered, near = [set(x.tolist()) for x in sorted(sets, key=len)], 0
+    for i in range(1, len(sets)):
+        found = set(rare.before(i).tolist())
+        linked = {j for j in range(i) if 100 * len(ordered[i] & ordered[j]) >= 75 * len(ordered[i] | ordered[j])}
+        assert linked <= found
+        near += len(linked)
+    assert near > 1000
+    ids = rng.permutation(len(sets))
+    links = dict(links_within(ids, sets, NearDuplicates(miss=1e-12)))
+    group = {int(i): int(i) for i in ids}
+    for a, b in combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((group[int(ids[a])], group[int(ids[b])]))
+            group = {i: low if g == high else g for i, g in group.items()} if low != high else group
+    assert {i: links.get(i, i) for i in group} == group
+
+
 def test_template_pages_below_the_threshold_stay_apart(spark):
     """Pages of one template that differ in a word share buckets, but only some are near enough to be linked."""
     start, end = words(1, 12), words(2, 12)
