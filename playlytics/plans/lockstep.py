@@ -47,15 +47,18 @@ def profiles(hours: DataFrame, weights: DataFrame) -> DataFrame:
 
     A log has few hours, so the hours of a device and their weights are small.
     Devices with the same hours, as in most farms, are compared as one."""
-    uniform = lambda k: (F.xxhash64("hour", F.lit(k)) / F.lit(2.0**64)) + 0.5
-    place = [(-F.log(F.greatest(uniform(k), F.lit(1e-18))) / F.col("weight")).alias(f"o{k}") for k in range(GROUPS * ORDERS)]
-    orders = weights.where("weight > 0").select("hour", "weight", F.array(*place).alias("places"))
+    number = lambda k: F.col("group") * ORDERS + k
+    uniform = lambda k: F.xxhash64("hour", number(k)) / F.lit(2.0**64) + 0.5
+    places = [(-F.log(F.greatest(uniform(k), F.lit(1e-18))) / F.col("weight")).alias(f"p{k}") for k in range(ORDERS)]
+    groups = weights.where("weight > 0").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    orders = groups.select("hour", "group", *places)
     sets = hours.join(F.broadcast(weights), "hour").groupBy("udid").agg(F.sort_array(F.collect_set("hour")).alias("hours"), F.sum("weight").alias("weight"))
     same = sets.groupBy("hours").agg(F.min("udid").alias("profile"), F.count(F.lit(1)).alias("devices"), F.first("weight").alias("weight"))
-    first = same.select("profile", F.explode("hours").alias("hour")).join(F.broadcast(orders.drop("weight")), "hour")
-    least = first.groupBy("profile").agg(*(F.min(F.struct(F.col("places")[k].alias("p"), "hour"))["hour"].alias(f"h{k}") for k in range(GROUPS * ORDERS)))
-    keys = F.array(*(F.xxhash64(F.lit(g), *(F.col(f"h{g * ORDERS + k}") for k in range(ORDERS))) for g in range(GROUPS)))
-    return same.join(least.select("profile", keys.alias("keys")), "profile")
+    first = same.select("profile", F.explode("hours").alias("hour")).join(F.broadcast(orders), "hour")
+    # No two hours have the same place in an order, so the least place tells the hour.
+    least = first.groupBy("profile", "group").agg(*(F.min(f"p{k}").alias(f"p{k}") for k in range(ORDERS)))
+    keys = least.groupBy("profile").agg(F.collect_list(F.xxhash64("group", *(f"p{k}" for k in range(ORDERS)))).alias("keys"))
+    return same.join(keys, "profile")
 
 
 def linked_profiles(found: DataFrame, weights: DataFrame) -> DataFrame:
