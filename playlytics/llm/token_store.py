@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import struct
+import sys
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -44,7 +45,7 @@ CHUNK_FIELDS = "part int, chunk int, dictionary string, doc_ids array<long>, tok
 @dataclass(frozen=True)
 class StoreFormat:
     """Parameters: id that ends each document, dictionary size, how many
-    documents the dictionary is trained on and their greatest length in
+    documents the dictionary is trained on and how many of their first
     characters, payload bytes and documents per chunk, and compression level."""
 
     end_id: int = 2
@@ -64,8 +65,10 @@ class TextEncoder:
     other tokenizer encodes whole texts.
     """
 
-    #: Words that are kept.  Frequent ones come early, so later ones are worked out each time.
-    MOST_KEPT = 800_000
+    #: Bytes for the words that are kept and their ids.  Frequent ones come early, so later ones are worked out each time.
+    KEPT_BYTES = 192 << 20
+    #: Bytes that each entry of a dict takes itself.
+    ENTRY_BYTES = 64
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -80,12 +83,21 @@ class TextEncoder:
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.room = self.KEPT_BYTES
         self.pieces = _Pieces(self)
         self.words = _Words(self)
 
     def packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
+    def keep(self, kept: dict[str, bytes], piece: str, ids: bytes) -> bytes:
+        """``ids``, which are kept as those of ``piece`` if there is room."""
+        size = self.ENTRY_BYTES + sys.getsizeof(piece) + sys.getsizeof(ids)
+        if size <= self.room:
+            self.room -= size
+            kept[piece] = ids
+        return ids
+
     def piece(self, piece: str) -> bytes:
         # The vocabulary writes each byte as a letter; printable ASCII but the space stands for itself.
         plain = piece.isascii() and piece.isprintable()
@@ -118,10 +130,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if piece[0] == " " and piece[1:].isalpha():
             return self.encoder.words[piece[1:]]
-        found = self.encoder.piece(piece)
-        if len(self) < self.encoder.MOST_KEPT:
-            self[piece] = found
-        return found
+        return self.encoder.keep(self, piece, self.encoder.piece(piece))
 
 
 class _Words(dict):
@@ -132,10 +141,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
-            found = self.encoder.piece(" " + word)
-            if len(self) < self.encoder.MOST_KEPT:
-                self[word] = found
-            return found
+            return self.encoder.keep(self, word, self.encoder.piece(" " + word))
         if not word or word[0].isspace():
             raise _WhiteSpaceRun
         if word[-1] in ENDS and word[:-1].isalpha():
@@ -157,14 +163,14 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def train_dictionary(docs: DataFrame, definition: str, fmt: StoreFormat) -> bytes:
-    """A dictionary from short documents, at most ``dictionary_docs`` of them,
-    drawn by a hash; empty when there is too little to learn from."""
-    short = docs.where(F.length("text").between(1, fmt.dictionary_chars)).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    """A dictionary from the beginnings of at most ``dictionary_docs`` documents of any
+    length, drawn by a hash; empty when there is too little to learn from."""
+    beginnings = docs.where("text <> ''").select(F.substring("text", 1, fmt.dictionary_chars).alias("text"), F.xxhash64("doc_id").alias("draw"))
     # The hashes alone tell which texts to fetch.
-    draws = short.select("draw").orderBy("draw").limit(fmt.dictionary_docs)
+    draws = beginnings.select("draw").orderBy("draw").limit(fmt.dictionary_docs)
     last = draws.agg(F.max("draw").alias("last")).first()["last"]
     encoder = TextEncoder(definition)
-    samples = [encoder.encode(r["text"]) for r in short.where(F.col("draw") <= last).limit(fmt.dictionary_docs).collect()]
+    samples = [encoder.encode(r["text"]) for r in beginnings.where(F.col("draw") <= last).limit(fmt.dictionary_docs).collect()]
     try:
         return zstandard.train_dictionary(fmt.dictionary_bytes, samples).as_bytes()
     except zstandard.ZstdError:

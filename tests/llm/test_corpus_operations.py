@@ -156,6 +156,27 @@ def test_token_files_of_no_rows(spark, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_long_documents_train_the_dictionary(spark):
+    texts = [" ".join(words(i, 900)) for i in range(40)]
+    fmt = token_store.StoreFormat(dictionary_bytes=4096, dictionary_chars=1000)
+    assert min(map(len, texts)) > fmt.dictionary_chars
+    assert token_store.train_dictionary(table(spark, [None, "", *texts]), tokenizer_definition(), fmt)
+
+
+def test_word_ids_equal_the_tokenizers_with_little_room(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_store.TextEncoder, "KEPT_BYTES", 20_000)
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_definition()), token_store.TextEncoder(tokenizer_definition())
+    rng, parts = random.Random(5), ["the", "Öl", "x", "'s", "'", "!!", ",", ".", "$$$", "12", "\u00b2", "\n", "\t", "_", "\u2019", "\u0301", " ", " ", " ", " "]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert encoder.encode(text) == encoder.packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+    for i in range(300):
+        encoder.encode(" " + " ".join(f"{a}{b}" for a, b in zip(words(i, 30), words(i + 1, 30))))
+    assert 0 <= encoder.room < 200
+
+
 def shares(sizes: list[float], weights: list[float], total: float) -> list[float]:
     """Targets by sharing the excess again and again."""
     target = [0.0] * len(sizes)
