@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import string
 import struct
 import sys
 from dataclasses import dataclass
@@ -36,8 +37,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
 
-#: Characters that often end a word and are pieces of their own there.
-ENDS = ".,;:!?"
+#: A run of such characters at the end of a word is one piece.
+ENDS = string.punctuation
 
 CHUNK_FIELDS = "part int, chunk int, dictionary string, doc_ids array<long>, tokens array<long>, offsets array<long>, payload binary"
 
@@ -144,8 +145,9 @@ class _Words(dict):
             return self.encoder.keep(self, word, self.encoder.piece(" " + word))
         if not word or word[0].isspace():
             raise _WhiteSpaceRun
-        if word[-1] in ENDS and word[:-1].isalpha():
-            return self[word[:-1]] + self.encoder.pieces[word[-1]]
+        letters = word.rstrip(ENDS)
+        if letters.isalpha():
+            return self[letters] + self.encoder.pieces[word[len(letters) :]]
         return self.encoder.by_pieces(" " + word)
 
 
