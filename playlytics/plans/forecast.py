@@ -104,12 +104,16 @@ class PurchaseDays:
     def fitted(cls, times: np.ndarray, last: np.ndarray, days: np.ndarray, devices: np.ndarray) -> PurchaseDays:
         """The most likely parameters, given the number of devices for each combination."""
 
-        def value(logs: np.ndarray) -> float:
-            if np.abs(logs).max() > 12:
+        # Steps along sums and differences of the logarithms change how much devices differ or
+        # what the typical one does, but not both; these depend on each other least.
+        turned = np.array([[1, 1, 0, 0], [1, -1, 0, 0], [0, 0, 1, 1], [0, 0, 1, -1]], float)
+
+        def value(at: np.ndarray) -> float:
+            if np.abs(at).max() > 8:
                 return -np.inf
-            return float(devices @ np.log(np.maximum(cls(*np.exp(logs)).likelihood(times, last, days), 1e-300)))
+            return float(devices @ np.log(np.maximum(cls(*np.exp(turned @ at)).likelihood(times, last, days), 1e-300)))
 
-        return cls(*np.exp(maximized(value, np.zeros(4))))
+        return cls(*np.exp(turned @ maximized(value, np.zeros(4))))
 
 
 def payer_history(typed_iaps: DataFrame, until: dt.date) -> DataFrame:
