@@ -70,84 +70,49 @@ def first_week_features(users: DataFrame, sessions: DataFrame, iaps: DataFrame,
             F.substring_index("os_ver", ".", 1).alias("os_major"),
         )
     )
-    week_end = F.date_add("install_date", FIRST_WEEK_DAYS)
-    in_week = (F.col("date") >= F.col("install_date")) & (F.col("date") <= week_end)
-
-    purchase_days = (
-        iaps.filter(F.col("udid").isNotNull())
-        .select("udid", parse_mdy_date("date").alias("date"))
-        .filter(F.col("date").isNotNull())
-        .groupBy("udid", "date")
-        .agg(F.count(F.lit(1)).alias("n"))
+    days = lambda events, *keys: (
+        events.filter(F.col("udid").isNotNull()).withColumn("date", parse_mdy_date("date")).filter(F.col("date").isNotNull()).groupBy("udid", "date", *keys)
     )
-    purchases = (
-        purchase_days.join(devices.select("udid", "install_date"), "udid")
-        .groupBy("udid")
-        .agg(
-            F.max(in_week.cast("int")).alias("_bought_in_week"),
-            F.max((F.col("date") > week_end).cast("int")).alias("_bought_later"),
-        )
-    )
-
-    session_days = (
-        sessions.filter(F.col("udid").isNotNull())
-        .select("udid", parse_mdy_date("date").alias("date"))
-        .filter(F.col("date").isNotNull())
-        .groupBy("udid", "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    session_week = (
-        session_days.join(devices.select("udid", "install_date"), "udid")
-        .filter(in_week)
-        .groupBy("udid")
-        .agg(
-            F.sum("n").alias("sessions_w1"),
-            F.count(F.lit(1)).alias("active_days_w1"),
-            F.min(F.datediff("date", "install_date")).alias("first_session_lag"),
-        )
-    )
-
     amount = F.col("amount")
-    spend_days = (
-        spendevents.filter(F.col("udid").isNotNull())
-        .select("udid", parse_mdy_date("date").alias("date"), "story", "chapter", "spendtype", "amount")
-        .filter(F.col("date").isNotNull())
-        .groupBy("udid", "date", "story")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(amount < 0, -amount)).alias("earned"),
-            F.sum(F.when(amount > 0, amount)).alias("spent"),
-            F.count_if(F.col("spendtype") == "premiumChoice").alias("premium"),
-            F.max(F.when(F.col("chapter") <= 80, F.col("chapter"))).alias("max_chapter"),
-        )
+    purchase_days = days(iaps).agg(F.count(F.lit(1)).alias("purchases"))
+    session_days = days(sessions).agg(F.count(F.lit(1)).alias("sessions"))
+    spend_days = days(spendevents, "story").agg(
+        F.count(F.lit(1)).alias("spends"),
+        F.sum(F.when(amount < 0, -amount)).alias("earned"),
+        F.sum(F.when(amount > 0, amount)).alias("spent"),
+        F.count_if(F.col("spendtype") == "premiumChoice").alias("premium"),
+        F.max(F.when(F.col("chapter") <= 80, F.col("chapter"))).alias("max_chapter"),
     )
-    spend_week = (
-        spend_days.join(devices.select("udid", "install_date"), "udid")
-        .filter(in_week)
-        .groupBy("udid")
-        .agg(
-            F.sum("n").alias("spend_events_w1"),
-            F.sum("earned").alias("gems_earned_w1"),
-            F.sum("spent").alias("gems_spent_w1"),
-            F.sum("premium").alias("premium_choices_w1"),
-            F.max("max_chapter").alias("max_chapter_w1"),
-            F.count_distinct("story").alias("stories_w1"),
-        )
-    )
-
-    table = (
-        devices.join(purchases, "udid", "left")
-        .filter(F.coalesce("_bought_in_week", F.lit(0)) == 0)
-        .join(session_week, "udid", "left")
-        .join(spend_week, "udid", "left")
+    # One join brings all events to their device: each further one would take its own memory in the same tasks.
+    events = spend_days.unionByName(session_days, allowMissingColumns=True).unionByName(purchase_days, allowMissingColumns=True)
+    age = F.datediff("date", "install_date")
+    in_week = lambda value: F.when(age.between(0, FIRST_WEEK_DAYS), value)
+    stories = devices.join(events, "udid", "left").groupBy(*devices.columns, "story").agg(
+        F.count(in_week(F.col("purchases"))).alias("_bought_in_week"),
+        F.count(F.when(age > FIRST_WEEK_DAYS, F.col("purchases"))).alias("_bought_later"),
+        F.sum(in_week(F.col("sessions"))).alias("sessions_w1"),
+        F.count(in_week(F.col("sessions"))).alias("active_days_w1"),
+        F.min(in_week(F.when(F.col("sessions").isNotNull(), age))).alias("first_session_lag"),
+        F.sum(in_week(F.col("spends"))).alias("spend_events_w1"),
+        F.sum(in_week(F.col("earned"))).alias("gems_earned_w1"),
+        F.sum(in_week(F.col("spent"))).alias("gems_spent_w1"),
+        F.sum(in_week(F.col("premium"))).alias("premium_choices_w1"),
+        F.max(in_week(F.col("max_chapter"))).alias("max_chapter_w1"),
     )
+    summed = ["_bought_in_week", "_bought_later", "sessions_w1", "active_days_w1", "spend_events_w1", "gems_earned_w1", "gems_spent_w1", "premium_choices_w1"]
+    table = stories.groupBy(*devices.columns).agg(
+        *(F.sum(c).alias(c) for c in summed),
+        F.min("first_session_lag").alias("first_session_lag"),
+        F.max("max_chapter_w1").alias("max_chapter_w1"),
+        F.count(F.when(F.col("spend_events_w1") > 0, F.col("story"))).alias("stories_w1"),
+    ).filter(F.col("_bought_in_week") == 0)
     numeric = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0 if c != "first_session_lag" else -1.0))
                for c in NUMERIC_FEATURES}
     return table.select(
         "udid",
         *CATEGORICAL_FEATURES,
         *[numeric[c].alias(c) for c in NUMERIC_FEATURES],
-        (F.coalesce("_bought_later", F.lit(0)) == 1).alias("label"),
+        (F.col("_bought_later") > 0).alias("label"),
         is_held_out().alias("held_out"),
     )
 
