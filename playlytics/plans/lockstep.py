@@ -31,8 +31,8 @@ def active_hours(typed_sessions: DataFrame) -> DataFrame:
     """udid and hour (hours since 1970) of devices with enough active hours."""
     hour = (F.unix_date(F.col("ts").cast("date")) * 24 + F.hour("ts")).alias("hour")
     hours = typed_sessions.where("udid is not null and ts is not null").select("udid", hour).distinct()
-    enough = hours.groupBy("udid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= LEAST_HOURS)
-    return hours.join(enough.select("udid"), "udid")
+    counted = hours.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("udid")))
+    return counted.where(F.col("_n") >= LEAST_HOURS).drop("_n")
 
 
 def weighted_hours(hours: DataFrame) -> DataFrame:
@@ -54,6 +54,8 @@ def profiles(hours: DataFrame, weights: DataFrame) -> DataFrame:
     orders = groups.select("hour", "group", *places)
     sets = hours.join(F.broadcast(weights), "hour").groupBy("udid").agg(F.sort_array(F.collect_set("hour")).alias("hours"), F.sum("weight").alias("weight"))
     same = sets.groupBy("hours").agg(F.min("udid").alias("profile"), F.count(F.lit(1)).alias("devices"), F.first("weight").alias("weight"))
+    # Each profile's places are found and joined where its row is, so only that one row is shuffled.
+    same = same.repartition("profile")
     first = same.select("profile", F.explode("hours").alias("hour")).join(F.broadcast(orders), "hour")
     # No two hours have the same place in an order, so the least place tells the hour.
     least = first.groupBy("profile", "group").agg(*(F.min(f"p{k}").alias(f"p{k}") for k in range(ORDERS)))
@@ -66,7 +68,8 @@ def linked_profiles(found: DataFrame, weights: DataFrame) -> DataFrame:
 
     Profiles that share a key are compared on all their hours: each with a bounded
     number of them, other ones under every key, so a large farm doesn't make all its pairs."""
-    keyed = found.select("profile", F.explode("keys").alias("key"))
+    # Both sides of the join read what is dealt out here.
+    keyed = found.select("profile", F.explode("keys").alias("key")).repartition("key")
     chosen = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("key", "profile")))
     met = keyed.withColumn("_k", chosen).where(F.col("_k") <= COMPARED).select("key", F.col("profile").alias("_b"))
     ends = (F.least("profile", "_b").alias("a"), F.greatest("profile", "_b").alias("b"))

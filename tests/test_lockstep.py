@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from itertools import combinations
 from math import log
 
 import numpy as np
 
 from playlytics import jobs
+from playlytics.plans import lockstep
 
 START = dt.datetime(2016, 3, 1)
 
@@ -49,3 +51,11 @@ def test_planted_farms_are_found(spark, tmp_path):
 
 def test_ordinary_logs_have_no_farms(spark, odd_dir):
     assert jobs.lockstep_devices(spark, odd_dir).count() == 0
+
+
+def test_profiles_are_shuffled_once_not_per_group_of_orders(spark):
+    hours = spark.createDataFrame([(f"d{i}", h) for i in range(3) for h in range(i, i + 12)], "udid string, hour int")
+    found = lockstep.profiles(hours, lockstep.weighted_hours(hours))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(profile" in plan
+    assert not re.search(r"hashpartitioning\(profile#\d+, group", plan)
