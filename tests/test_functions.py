@@ -127,3 +127,9 @@ def test_optional_columns_are_filled(spark):
     out = conform(df, "sessions")
     assert out.columns == ["udid", "ts", "date", "session_num", "last_session_termination_type"]
     assert out.first().session_num is None
+
+
+def test_times_are_read_by_a_cast_not_a_slow_pattern(spark):
+    df = spark.createDataFrame([("3/7/16 9:05", "3/7/16")], "ts string, date string")
+    plan = df.select(parse_mdy_timestamp("ts"), parse_mdy_date("date"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower()
