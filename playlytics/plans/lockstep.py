@@ -30,9 +30,9 @@ COMPARED = 50
 def active_hours(typed_sessions: DataFrame) -> DataFrame:
     """udid and hour (hours since 1970) of devices with enough active hours."""
     hour = (F.unix_date(F.col("ts").cast("date")) * 24 + F.hour("ts")).alias("hour")
-    hours = typed_sessions.where("udid is not null and ts is not null").select("udid", hour).distinct()
-    counted = hours.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("udid")))
-    return counted.where(F.col("_n") >= LEAST_HOURS).drop("_n")
+    # A set per device, so that its name is shuffled with many hours at a time.
+    sets = typed_sessions.where("udid is not null and ts is not null").select("udid", hour).groupBy("udid").agg(F.collect_set("hour").alias("hours"))
+    return sets.where(F.size("hours") >= LEAST_HOURS).select("udid", F.explode("hours").alias("hour"))
 
 
 def weighted_hours(hours: DataFrame) -> DataFrame:
@@ -42,8 +42,15 @@ def weighted_hours(hours: DataFrame) -> DataFrame:
     return counts.select("hour", F.log(F.col("_all") / F.col("_n")).alias("weight"))
 
 
+def hour_sets(hours: DataFrame) -> DataFrame:
+    """udid and its hours, in order."""
+    return hours.groupBy("udid").agg(F.sort_array(F.collect_set("hour")).alias("hours"))
+
+
 def profiles(hours: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per distinct set of hours: profile (its devices' least udid), devices, hours, weight and the keys under which it meets others.
+    """One row per distinct set of hours: profile (its devices' least udid), devices, hours, weight, the keys under which it meets others, and a number.
+
+    The number is short to shuffle, but another one each time the rows are computed, so write the table before use.
 
     A log has few hours, so the hours of a device and their weights are small.
     Devices with the same hours, as in most farms, are compared as one."""
@@ -51,52 +58,62 @@ def profiles(hours: DataFrame, weights: DataFrame) -> DataFrame:
     uniform = lambda k: F.xxhash64("hour", number(k)) / F.lit(2.0**64) + 0.5
     places = [(-F.log(F.greatest(uniform(k), F.lit(1e-18))) / F.col("weight")).alias(f"p{k}") for k in range(ORDERS)]
     groups = weights.where("weight > 0").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
-    orders = groups.select("hour", "group", *places)
-    sets = hours.join(F.broadcast(weights), "hour").groupBy("udid").agg(F.sort_array(F.collect_set("hour")).alias("hours"), F.sum("weight").alias("weight"))
-    same = sets.groupBy("hours").agg(F.min("udid").alias("profile"), F.count(F.lit(1)).alias("devices"), F.first("weight").alias("weight"))
+    orders = groups.select("hour", "group", "weight", *places)
+    same = hour_sets(hours).groupBy("hours").agg(F.min("udid").alias("profile"), F.count(F.lit(1)).alias("devices"))
     # Each profile's places are found and joined where its row is, so only that one row is shuffled.
     same = same.repartition("profile")
     first = same.select("profile", F.explode("hours").alias("hour")).join(F.broadcast(orders), "hour")
     # No two hours have the same place in an order, so the least place tells the hour.
-    least = first.groupBy("profile", "group").agg(*(F.min(f"p{k}").alias(f"p{k}") for k in range(ORDERS)))
-    keys = least.groupBy("profile").agg(F.collect_list(F.xxhash64("group", *(f"p{k}" for k in range(ORDERS)))).alias("keys"))
-    return same.join(keys, "profile")
+    least = first.groupBy("profile", "group").agg(F.sum("weight").alias("weight"), *(F.min(f"p{k}").alias(f"p{k}") for k in range(ORDERS)))
+    key = F.xxhash64("group", *(f"p{k}" for k in range(ORDERS)))
+    keys = least.groupBy("profile").agg(F.first("weight").alias("weight"), F.collect_list(key).alias("keys"))
+    return same.join(keys, "profile").withColumn("number", F.monotonically_increasing_id())
 
 
-def linked_profiles(found: DataFrame, weights: DataFrame) -> DataFrame:
-    """Pairs of profiles (a, b) that are alike, from a written table of :func:`profiles`.
+def linked_profiles(found: DataFrame, weights: DataFrame, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of profiles (a, b: their numbers) that are alike, from a written table of :func:`profiles`.
 
     Profiles that share a key are compared on all their hours: each with a bounded
-    number of them, other ones under every key, so a large farm doesn't make all its pairs."""
-    # Both sides of the join read what is dealt out here.
-    keyed = found.select("profile", F.explode("keys").alias("key")).repartition("key")
-    chosen = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("key", "profile")))
-    met = keyed.withColumn("_k", chosen).where(F.col("_k") <= COMPARED).select("key", F.col("profile").alias("_b"))
-    ends = (F.least("profile", "_b").alias("a"), F.greatest("profile", "_b").alias("b"))
-    pairs = keyed.join(met, "key").where("profile <> _b").select(*ends).distinct()
-    side = lambda name: found.select(F.col("profile").alias(name), F.col("hours").alias(f"_{name}"), F.col("weight").alias(f"_w{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = both.select("a", "b", "_wa", "_wb", F.explode(F.array_intersect("_a", "_b")).alias("hour")).join(F.broadcast(weights), "hour")
-    shared = common.groupBy("a", "b", "_wa", "_wb").agg(F.sum("weight").alias("_common"))
-    return shared.where(F.col("_common") >= LIKENESS * (F.col("_wa") + F.col("_wb") - F.col("_common"))).select("a", "b")
+    number of them, other ones under every key, so a large farm doesn't make all its pairs.
+    ``written`` writes a table and reads it back, so that few pairs are sent to the profiles and not the profiles to them."""
+    pairs = written(_meetings(found))
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("number"))
+    sides = found.select("number", "hours", "weight").join(ends, "number")
+    both = sides.groupBy("a", "b").agg(F.collect_list("hours").alias("_sets"), F.sum("weight").alias("_sum"))
+    common = both.select("a", "b", "_sum", F.explode(F.array_intersect(F.col("_sets")[0], F.col("_sets")[1])).alias("hour"))
+    shared = common.join(F.broadcast(weights), "hour").groupBy("a", "b", "_sum").agg(F.sum("weight").alias("_common"))
+    return shared.where(F.col("_common") >= LIKENESS * (F.col("_sum") - F.col("_common"))).select("a", "b")
+
+
+def _meetings(found: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of profiles to compare."""
+    # The lot, unlike the number, is the same in every run, and so are the profiles chosen by it.
+    keyed = found.select("number", F.hash("profile").alias("lot"), F.explode("keys").alias("key"))
+    under = Window.partitionBy("key")
+    drawn = keyed.withColumn("_k", F.row_number().over(under.orderBy(F.xxhash64("key", "lot"), "lot")))
+    chosen = F.collect_list(F.when(F.col("_k") <= COMPARED, F.col("number"))).over(under)
+    met = drawn.withColumn("_met", chosen).where(F.size("_met") > 1).select("number", F.explode("_met").alias("_b"))
+    return met.where("number <> _b").select(F.least("number", "_b").alias("a"), F.greatest("number", "_b").alias("b")).distinct()
 
 
 def farms(found: DataFrame, links: DataFrame, hours: DataFrame, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """udid, farm_id and farm_size of all devices that are connected with another.
 
-    Each profile takes over the least name among its neighbours until nothing
+    Each linked profile takes over the least name among its neighbours until nothing
     changes; names also jump to the name of their name, so chains shorten by half each time.
     ``written`` writes a table and reads it back, which every round needs."""
     both = written(links.union(links.select("b", "a")))
-    names = written(found.select("profile", F.col("profile").alias("name")))
+    names = written(both.select(F.col("a").alias("number"), F.col("a").alias("name")).distinct())
     while True:
-        near = both.join(names, both["b"] == names["profile"]).groupBy("a").agg(F.min("name").alias("_near"))
-        nearer = names.join(near, names["profile"] == near["a"], "left").select("profile", F.col("name").alias("_old"), F.least("name", "_near").alias("name"))
-        jumped = nearer.join(names.select(F.col("profile").alias("name"), F.col("name").alias("_next")), "name")
-        new = written(jumped.select("profile", "_old", F.least("name", "_next").alias("name")))
+        near = both.join(names, both["b"] == names["number"]).groupBy("a").agg(F.min("name").alias("_near"))
+        nearer = names.join(near, names["number"] == near["a"]).select("number", F.col("name").alias("_old"), F.least("name", "_near").alias("name"))
+        jumped = nearer.join(names.select(F.col("number").alias("name"), F.col("name").alias("_next")), "name")
+        new = written(jumped.select("number", "_old", F.least("name", "_next").alias("name")))
         if new.where("name <> _old").isEmpty():
             break
         names = new.drop("_old")
-    sizes = found.join(names, "profile").groupBy("name").agg(F.sum("devices").alias("farm_size")).where("farm_size > 1")
-    members = hours.groupBy("udid").agg(F.sort_array(F.collect_set("hour")).alias("hours")).join(found.select("hours", "profile"), "hours")
-    return members.join(names, "profile").join(sizes, "name").select("udid", F.col("name").alias("farm_id"), "farm_size")
+    # A profile without links is a farm if several devices have it.
+    named = found.join(names, "number", "left").where("name is not null or devices > 1").withColumn("name", F.coalesce("name", "number"))
+    sizes = named.groupBy("name").agg(F.min("profile").alias("farm_id"), F.sum("devices").alias("farm_size"))
+    farmed = written(named.select("name", "hours").join(sizes, "name").drop("name"))
+    return hour_sets(hours).join(farmed, "hours").select("udid", "farm_id", "farm_size")

@@ -59,3 +59,14 @@ def test_profiles_are_shuffled_once_not_per_group_of_orders(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(profile" in plan
     assert not re.search(r"hashpartitioning\(profile#\d+, group", plan)
+
+
+def test_hours_and_keys_are_shuffled_once(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    sessions = spark.createDataFrame([(f"d{i}", START + dt.timedelta(hours=h)) for i in range(3) for h in range(i, i + 12)], "udid string, ts timestamp_ntz")
+    hours = lockstep.active_hours(sessions)
+    assert plan(hours).count("hashpartitioning(") == 1
+    weights = lockstep.weighted_hours(hours)
+    tables = []
+    lockstep.linked_profiles(lockstep.profiles(hours, weights), weights, lambda df: tables.append(df) or df)
+    assert len(re.findall(r"hashpartitioning\(key#", plan(tables[0]))) == 1
